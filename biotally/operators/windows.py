@@ -27,7 +27,7 @@ def window_id(ts: Column | str, seconds: int = config.WINDOW_SECONDS) -> Column:
 
 
 def window_start_of(wid: Column, seconds: int = config.WINDOW_SECONDS) -> Column:
-    return F.timestamp_micros(wid * F.lit(seconds * 1_000_000))
+    return F.timestamp_micros(wid.cast("bigint") * F.lit(seconds * 1_000_000).cast("bigint"))
 
 
 def label_windows(df: DataFrame, fmt: str = config.DATED_LABEL) -> DataFrame:
