@@ -15,11 +15,11 @@ parsed values, so the extraction stays inside the JVM with no Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biotally import config
-from biotally.functions.text import as_col, clean_value
+from biotally.functions.text import clean_value
 
 # Strict JSON dialect: double-quoted strings only. Bare NaN / Infinity stay
 # allowed (Spark's default), as numbers.
@@ -36,41 +36,48 @@ def _object_wrapped(text: Column) -> Column:
     return F.concat(F.lit('{"v":'), text, F.lit("}"))
 
 
-def parse_single_object(text: Column | str, wrapper: str | None = config.WRAPPER_KEY) -> Column:
-    """Parse text that must be exactly one JSON object.
+def with_single_object(df: DataFrame, text_col: str, out: str = "_p",
+                       wrapper: str | None = config.WRAPPER_KEY) -> DataFrame:
+    """Add ``out``: the parse of ``text_col``, which must be exactly one JSON
+    object, as ``struct<top: map<string,string>, wrapped: map<string,string>>``.
 
-    Returns ``struct<top: map<string,string>, wrapped: map<string,string>>``:
-    ``top`` is the object's members (NULL when the text is not one JSON
+    ``top`` holds the object's members (NULL when the text is not one JSON
     object), ``wrapped`` the members of the object under the exact key
     ``wrapper`` (NULL unless that member holds an object). Nested values are
-    kept as compact JSON text; numbers and booleans as their text.
+    kept as compact JSON text; numbers and booleans as their text. The two
+    wrapper parses are separate columns of one projection, so each runs once
+    per row however often the result is used.
     """
-    text = as_col(text)
-    as_array = F.from_json(_array_wrapped(text), "array<map<string,string>>", STRICT_JSON)
-    wrapped_schema = f"v struct<`{wrapper}`: map<string,string>>, {_CORRUPT} string" if wrapper else (
-        f"v struct<`__none__`: string>, {_CORRUPT} string")
-    as_object = F.from_json(_object_wrapped(text), wrapped_schema, _STRICT_WITH_CORRUPT)
-    top = F.try_element_at(as_array, F.lit(1))
-    single = (F.size(as_array) == 1) & top.isNotNull() & as_object["v"].isNotNull()
-    wrapped = as_object["v"][wrapper] if wrapper else F.lit(None).cast("map<string,string>")
-    return F.struct(
-        F.when(single, top).alias("top"),
-        F.when(single, wrapped).alias("wrapped"),
-    )
-
-
-def json_kind(text: Column | str) -> Column:
-    """Classify a JSON text: ``object``, ``other`` (one valid non-object value)
-    or ``invalid`` (not exactly one JSON text). NULL text gives NULL."""
-    text = as_col(text)
-    as_array = F.from_json(_array_wrapped(text), "array<string>", STRICT_JSON)
-    as_object = F.from_json(_object_wrapped(text), f"{_CORRUPT} string", _STRICT_WITH_CORRUPT)
-    valid = (F.size(as_array) == 1) & as_object[_CORRUPT].isNull()
+    text = F.col(text_col)
+    schema = (f"v struct<`{wrapper}`: map<string,string>>, {_CORRUPT} string" if wrapper
+              else f"{_CORRUPT} string")
+    parsed = df.withColumns({
+        "_as_array": F.from_json(_array_wrapped(text), "array<map<string,string>>", STRICT_JSON),
+        "_as_object": F.from_json(_object_wrapped(text), schema, _STRICT_WITH_CORRUPT),
+    })
+    top = F.try_element_at(F.col("_as_array"), F.lit(1))
+    closed = F.col("_as_object.v").isNotNull() if wrapper else F.col(f"_as_object.{_CORRUPT}").isNull()
+    single = (F.size("_as_array") == 1) & top.isNotNull() & closed
+    wrapped = F.col("_as_object.v")[wrapper] if wrapper else F.lit(None).cast("map<string,string>")
+    return parsed.withColumn(out, F.struct(F.when(single, top).alias("top"), F.when(single, wrapped).alias("wrapped"))) \
+        .drop("_as_array", "_as_object")
+
+
+def with_json_kind(df: DataFrame, text_col: str, out: str = "json_kind") -> DataFrame:
+    """Add ``out``: ``object``, ``other`` (one valid non-object JSON value) or
+    ``invalid`` (not exactly one JSON text); NULL text gives NULL."""
+    text = F.col(text_col)
+    parsed = df.withColumns({
+        "_as_array": F.from_json(_array_wrapped(text), "array<string>", STRICT_JSON),
+        "_as_object": F.from_json(_object_wrapped(text), f"{_CORRUPT} string", _STRICT_WITH_CORRUPT),
+    })
+    valid = (F.size("_as_array") == 1) & F.col(f"_as_object.{_CORRUPT}").isNull()
     is_object = F.ltrim(text, F.lit(config.JSON_WHITESPACE)).startswith("{")
-    return (F.when(text.isNull(), F.lit(None))
+    kind = (F.when(text.isNull(), F.lit(None))
             .when(valid & is_object, F.lit("object"))
             .when(valid, F.lit("other"))
             .otherwise(F.lit("invalid")))
+    return parsed.withColumn(out, kind).drop("_as_array", "_as_object")
 
 
 def json_scalar_text(raw: Column) -> Column:

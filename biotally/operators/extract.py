@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from biotally import config
-from biotally.functions.json import alias_entries, parse_single_object, pick_alias
+from biotally.functions.json import alias_entries, pick_alias, with_single_object
 from biotally.functions.text import decode_utf8, first_normalized
 
 OCCURRENCE_COLUMNS = ("source", "timestamp", "kingdom", "scientific_name")
@@ -75,7 +75,7 @@ def extract_tolerant(
     under ``wrapper``. Kingdom and name resolve independently.
     """
     keep = [c for c in decoded.columns if c != text_col] if keep is None else list(keep)
-    parsed = decoded.select(*keep, parse_single_object(F.col(text_col), wrapper).alias("_p"))
+    parsed = with_single_object(decoded.select(*keep, text_col), text_col, "_p", wrapper)
     staged = parsed.select(
         *keep,
         alias_entries(F.col("_p.top"), kingdom_aliases).alias("_kt"),
