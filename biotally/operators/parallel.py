@@ -1,0 +1,20 @@
+"""Parallelism helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a batch input that arrives in fewer partitions than the cluster
+    has cores (a small table in one Parquet row group, say) before CPU-heavy
+    per-row work such as JSON parsing. Inputs already split into at least
+    ``min_partitions`` scan partitions (default: the default parallelism),
+    which is every input at scale, are returned unchanged, so no shuffle is
+    added there. Streaming inputs are returned unchanged."""
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

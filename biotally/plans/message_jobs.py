@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from biotally import config
 from biotally.operators import messages as msg
 from biotally.operators import aggregate as agg
+from biotally.operators.parallel import spread
 from biotally.plans.occurrence_reports import SUMMARY_ORDER, labeled_summary, publish_summary
 from biotally.session import use_utc, work_dir
 from biotally.sources.tables import read_messages, read_table, table_path
@@ -22,7 +23,7 @@ from biotally.streaming.ingest import ingest
 
 def _messages(spark: SparkSession, root: str) -> DataFrame:
     use_utc(spark)
-    return read_table(spark, root, "messages")
+    return spread(read_table(spark, root, "messages"))
 
 
 def subscribed_messages(spark: SparkSession, root: str) -> DataFrame:
