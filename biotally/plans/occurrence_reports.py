@@ -19,7 +19,7 @@ from biotally.operators import aggregate as agg
 from biotally.operators import landed
 from biotally.operators.windows import label_windows
 from biotally.session import use_utc, work_dir
-from biotally.sinks.files import write_per_source, write_report
+from biotally.sinks.files import replace_table, write_per_source, write_report
 from biotally.sources.tables import read_occurrences, read_table, table_path
 
 
@@ -180,5 +180,12 @@ def landed_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def renormalize_landed(spark: SparkSession, root: str) -> DataFrame:
-    """The landed table re-cleaned with the current rule."""
+    """The landed table re-cleaned with the current rule (see
+    :func:`renormalize_table` for the job that replaces the table)."""
     return landed.renormalize(occurrences(spark, root))
+
+
+def renormalize_table(spark: SparkSession, path: str) -> str:
+    """Backfill: re-clean the landed occurrence table at ``path`` and replace
+    its content in one switch; returns where the old content was kept."""
+    return replace_table(landed.renormalize(read_occurrences(spark, path)), path)
