@@ -59,6 +59,24 @@ def species_counts_exact(occ: DataFrame, duration: str = config.WINDOW, by: Iter
     return window_aggregate(occ, by, [F.count_distinct("scientific_name").alias("unique_species")], duration)
 
 
+def window_source_sketches(occ: DataFrame, duration: str = config.WINDOW, lg_config_k: int = 12) -> DataFrame:
+    """One pass over the table for the first-generation reports: per window
+    and source (null its own group), rows, kingdom rows, named rows, and an
+    HLL sketch of the names that merges across sources."""
+    measures = [F.count(F.lit(1)).alias("record_count"),
+                *kingdom_measures(("plant_count", "animal_count", "fungi_count")),
+                F.count("scientific_name").alias("named"),
+                F.hll_sketch_agg("scientific_name", lg_config_k).alias("names_sketch")]
+    return window_aggregate(occ, ["source"], measures, duration)
+
+
+def merged_species(sketches: DataFrame) -> DataFrame:
+    """Approximate distinct names per window across sources, from
+    :func:`window_source_sketches`; windows without names have no row."""
+    return (sketches.where(F.col("named") > 0).groupBy("window_start", "window_end")
+            .agg(F.hll_sketch_estimate(F.hll_union_agg("names_sketch")).alias("species")))
+
+
 def summary_measures() -> list[Column]:
     return [
         *kingdom_measures(),

@@ -106,14 +106,19 @@ def window_reports_v1(spark: SparkSession, root: str, out: str | None = None) ->
     rows per window, and approximate distinct names per window, each written
     as one headed CSV in its own folder (replacing that report only).
 
+    The occurrence table is scanned once: one aggregation per (window,
+    source) keeps the counts and a mergeable HLL sketch of the names; the
+    three reports are derived from that small result.
+
     Returns the three reports in one long table
     ``(report, window_start, window_end, source, measure, value)``.
     """
-    occ = occurrences(spark, root)
     out = out or work_dir(spark, "window_reports")
-    sources = label_windows(agg.source_counts(occ))
-    kingdoms = label_windows(agg.kingdom_counts(occ))
-    species = label_windows(agg.species_counts_approx(occ))
+    base = agg.window_source_sketches(occurrences(spark, root)).cache()
+    sources = label_windows(base.select("window_start", "window_end", "source", "record_count"))
+    kingdoms = label_windows(base.groupBy("window_start", "window_end").agg(
+        *[F.sum(c).cast("bigint").alias(c) for c in ("plant_count", "animal_count", "fungi_count")]))
+    species = label_windows(agg.merged_species(base))
     for name, report in (("source_counts", sources), ("kingdom_counts", kingdoms), ("species_counts", species)):
         write_report(report, f"{out}/{name}")
     null_source = F.lit(None).cast("string")

@@ -58,3 +58,25 @@ def test_renormalize_replaces_table(spark, data_dir, scratch):
     occurrence_reports.renormalize_table(spark, table)
     again = spark.read.parquet(table).collect()
     assert sorted(map(tuple, again), key=repr) == sorted(map(tuple, want), key=repr)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_window_reports_match_separate_reports(spark, data_dir, scratch, folder):
+    root = str(data_dir / folder)
+    rows = occurrence_reports.window_reports_v1(spark, root, out=scratch).collect()
+    by = {}
+    for r in rows:
+        by.setdefault(r["report"], {})[(r["window_start"], r["source"], r["measure"])] = r["value"]
+    sources = {(r["window_start"], r["source"], "record_count"): r["record_count"]
+               for r in occurrence_reports.source_counts(spark, root).collect()}
+    assert by["source_counts"] == sources
+    kingdoms = {(r["window_start"], None, m): r[m] for r in occurrence_reports.kingdom_counts(spark, root).collect()
+                for m in ("plant_count", "animal_count", "fungi_count")}
+    assert by["kingdom_counts"] == kingdoms
+    exact = {}
+    for r in occurrence_reports.occurrences(spark, root).where("timestamp is not null and scientific_name is not null") \
+            .selectExpr("date_format(window(timestamp, '2 minutes').start, 'yyyy-MM-dd HH:mm:ss') as w",
+                        "scientific_name").distinct().groupBy("w").count().collect():
+        exact[(r["w"], None, "species")] = r["count"]
+    assert by["species_counts"].keys() == exact.keys()
+    assert all(abs(by["species_counts"][k] - v) <= max(2, 0.15 * v) for k, v in exact.items())
