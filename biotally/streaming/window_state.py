@@ -35,12 +35,6 @@ from biotally.operators.windows import window_bounds, window_id, window_start_of
 from biotally.session import path_exists
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def _read_partitions(spark: SparkSession, root: str, column: str, values: Sequence[int], schema: str) -> DataFrame:
     """Rows of the listed partitions of a table partitioned by ``column``;
     only those folders are listed."""
@@ -51,14 +45,13 @@ def _read_partitions(spark: SparkSession, root: str, column: str, values: Sequen
     return spark.read.schema(schema).option("basePath", root).parquet(*paths)
 
 
-def _replace_partitions(spark: SparkSession, rows: DataFrame, root: str, column: str, staging: str) -> None:
-    """Write ``rows`` to a staging folder, then swap their partitions into
-    ``root`` (dynamic partition overwrite): other partitions are untouched."""
-    rows.write.mode("overwrite").parquet(staging)
-    (spark.read.parquet(staging).repartition(column)
+def _replace_partitions(rows: DataFrame, root: str, column: str) -> None:
+    """Replace the partitions of ``root`` that ``rows`` covers (dynamic
+    partition overwrite); other partitions are untouched. Spark writes the new
+    files to a staging folder and swaps each partition in at job commit, so
+    ``rows`` may read the partitions it replaces."""
+    (rows.repartition(column)
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(root))
-    fs, hpath = _fs(spark, staging)
-    fs.delete(hpath, True)  # the staging folder this call created
 
 
 class SummaryStore:
@@ -86,7 +79,7 @@ class SummaryStore:
         wid = window_id("timestamp", self.seconds)
         rows = (batch.where(F.col("source").isNotNull() & F.col("timestamp").isNotNull())
                 .select("source", "kingdom", "scientific_name", wid.alias("wid"),
-                        F.floor(wid / F.lit(self.windows_per_part)).cast("bigint").alias("part")))
+                        F.floor(wid / F.lit(self.windows_per_part)).cast("bigint").alias("part"))).persist()
         counts = (rows.groupBy("part", "wid", "source")
                   .agg(*kingdom_measures(), F.count(F.lit(1)).alias("total_records"))).cache()
         names = rows.where(F.col("scientific_name").isNotNull()).select(
@@ -95,6 +88,7 @@ class SummaryStore:
         touched = counts.select("part", "wid").distinct().collect()
         if not touched:
             counts.unpersist()
+            rows.unpersist()
             return
         parts = sorted({r[0] for r in touched})
         stored = _read_partitions(spark, self.summary_root, "part", parts, self.SUMMARY_SCHEMA).cache()
@@ -103,6 +97,7 @@ class SummaryStore:
         if not todo:
             counts.unpersist()
             stored.unpersist()
+            rows.unpersist()
             return
         todo_parts = sorted({w // self.windows_per_part for w in todo})
         new = F.col("wid").isin(todo)
@@ -112,8 +107,7 @@ class SummaryStore:
         merged = (stored.where(F.col("part").isin(todo_parts)).select("part", "wid", "source", *measures)
                   .unionByName(counts.where(new))
                   .groupBy("part", "wid", "source").agg(*[F.sum(m).cast("bigint").alias(m) for m in measures]))
-        staging = f"{self.root}/_staging/batch={batch_id}"
-        _replace_partitions(spark, new_names, self.names_root, "part", f"{staging}/names")
+        _replace_partitions(new_names, self.names_root, "part")
         species = (_read_partitions(spark, self.names_root, "part", todo_parts, self.NAMES_SCHEMA)
                    .where(new).groupBy("wid", "source").agg(F.count(F.lit(1)).alias("unique_species")))
         refreshed = (merged.where(new).join(species, ["wid", "source"], "left")
@@ -122,9 +116,9 @@ class SummaryStore:
                              "total_records", F.lit(batch_id).cast("bigint").alias("last_batch"), "wid", "part"))
         # Windows of the rewritten blocks that this batch did not touch stay as stored.
         unchanged = stored.where(F.col("part").isin(todo_parts) & ~new)
-        _replace_partitions(spark, refreshed.unionByName(unchanged), self.summary_root, "part", f"{staging}/summary")
-        counts.unpersist()
-        stored.unpersist()
+        _replace_partitions(refreshed.unionByName(unchanged), self.summary_root, "part")
+        for cached in (counts, stored, rows):
+            cached.unpersist()
 
     def read(self) -> DataFrame:
         """The stored summary: ``window_start, window_end, source,
@@ -169,8 +163,7 @@ class KeyedResult:
         stored = _read_partitions(spark, self.root, "day", days, self.schema + ", day bigint")
         same_key = [stored[k].eqNullSafe(updates[k]) for k in self.keys]
         kept = stored.join(updates.select(*self.keys), same_key, "left_anti")
-        _replace_partitions(spark, kept.unionByName(updates), self.root, "day",
-                            f"{self.root}_staging/batch={batch_id}")
+        _replace_partitions(kept.unionByName(updates), self.root, "day")
 
     def read(self) -> DataFrame:
         if not path_exists(self.spark, self.root):
