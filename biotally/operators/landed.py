@@ -33,17 +33,26 @@ def busiest_windows(occ: DataFrame, top: int = 10, duration: str = config.WINDOW
     return ranked.select(F.col("rank").cast("int"), *window_bounds(), "records")
 
 
-def missing_windows(occ: DataFrame, seconds: int = config.WINDOW_SECONDS) -> DataFrame:
+def missing_windows(occ: DataFrame, seconds: int = config.WINDOW_SECONDS, windows_per_block: int = 720) -> DataFrame:
     """Windows without rows of a source between its first and last window.
 
     Works on the distinct (source, window) pairs: each present window looks at
     the next present one and emits the gap between them, so only missing
-    windows are generated and no calendar of all windows is built.
+    windows are generated and no calendar of all windows is built. "Next" is
+    found inside blocks of ``windows_per_block`` windows (a day), and for a
+    block's last window from a small table of each block's first window, so no
+    task holds a source's whole history.
     """
     present = (occ.where(F.col("source").isNotNull() & F.col("timestamp").isNotNull())
-               .select("source", window_id("timestamp", seconds).alias("wid")).distinct())
-    nxt = F.lead("wid").over(Window.partitionBy("source").orderBy("wid"))
-    gaps = present.withColumn("next_wid", nxt).where(F.col("next_wid") > F.col("wid") + 1)
+               .select("source", window_id("timestamp", seconds).alias("wid")).distinct()
+               .withColumn("block", F.floor(F.col("wid") / F.lit(windows_per_block))))
+    firsts = present.groupBy("source", "block").agg(F.min("wid").alias("first"))
+    following = firsts.select("source", "block", F.lead("first").over(
+        Window.partitionBy("source").orderBy("block")).alias("next_block_first"))  # one row per source and day
+    nxt = F.coalesce(F.lead("wid").over(Window.partitionBy("source", "block").orderBy("wid")),
+                     F.col("next_block_first"))
+    gaps = present.join(following, ["source", "block"]).withColumn("next_wid", nxt) \
+        .where(F.col("next_wid") > F.col("wid") + 1)
     missing = gaps.select("source", F.explode(F.sequence(F.col("wid") + 1, F.col("next_wid") - 1)).alias("wid"))
     return missing.select(
         "source",
