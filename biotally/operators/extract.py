@@ -76,15 +76,15 @@ def extract_tolerant(
     """
     keep = [c for c in decoded.columns if c != text_col] if keep is None else list(keep)
     parsed = with_single_object(decoded.select(*keep, text_col), text_col, "_p", wrapper)
+    # One pass over each object's keys keeps the few members any alias names.
+    aliases = tuple(dict.fromkeys(kingdom_aliases + name_aliases))
     staged = parsed.select(
         *keep,
-        alias_entries(F.col("_p.top"), kingdom_aliases).alias("_kt"),
-        alias_entries(F.col("_p.wrapped"), kingdom_aliases).alias("_kw"),
-        alias_entries(F.col("_p.top"), name_aliases).alias("_nt"),
-        alias_entries(F.col("_p.wrapped"), name_aliases).alias("_nw"),
+        alias_entries(F.col("_p.top"), aliases).alias("_top"),
+        alias_entries(F.col("_p.wrapped"), aliases).alias("_wrapped"),
     )
-    kingdom = F.coalesce(pick_alias(F.col("_kt"), kingdom_aliases), pick_alias(F.col("_kw"), kingdom_aliases))
-    name = F.coalesce(pick_alias(F.col("_nt"), name_aliases), pick_alias(F.col("_nw"), name_aliases))
+    kingdom = F.coalesce(pick_alias(F.col("_top"), kingdom_aliases), pick_alias(F.col("_wrapped"), kingdom_aliases))
+    name = F.coalesce(pick_alias(F.col("_top"), name_aliases), pick_alias(F.col("_wrapped"), name_aliases))
     return _fields_barrier(staged, keep, kingdom, name)
 
 

@@ -21,9 +21,12 @@ from biotally.sources.tables import read_messages, read_table, table_path
 from biotally.streaming.ingest import ingest
 
 
-def _messages(spark: SparkSession, root: str) -> DataFrame:
+def _messages(spark: SparkSession, root: str, parse: bool = False) -> DataFrame:
+    """The messages table; for JSON parsing jobs spread over the cores when
+    it arrives in fewer scan partitions than that."""
     use_utc(spark)
-    return spread(read_table(spark, root, "messages"))
+    messages = read_table(spark, root, "messages")
+    return spread(messages) if parse else messages
 
 
 def subscribed_messages(spark: SparkSession, root: str) -> DataFrame:
@@ -33,27 +36,27 @@ def subscribed_messages(spark: SparkSession, root: str) -> DataFrame:
 
 def strict_fields(spark: SparkSession, root: str) -> DataFrame:
     """First-generation kingdom and name of every subscribed message."""
-    return msg.strict_fields(_messages(spark, root))
+    return msg.strict_fields(_messages(spark, root, parse=True))
 
 
 def tolerant_fields(spark: SparkSession, root: str) -> DataFrame:
     """Current kingdom and name of every subscribed message."""
-    return msg.tolerant_fields(_messages(spark, root))
+    return msg.tolerant_fields(_messages(spark, root, parse=True))
 
 
 def extraction_drift(spark: SparkSession, root: str) -> DataFrame:
     """How far the two extraction generations disagree, per provider."""
-    return msg.extraction_drift(spark, _messages(spark, root))
+    return msg.extraction_drift(spark, _messages(spark, root, parse=True))
 
 
 def invalid_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Subscribed messages whose value cannot yield a field, with the reason."""
-    return msg.invalid_payloads(_messages(spark, root))
+    return msg.invalid_payloads(_messages(spark, root, parse=True))
 
 
 def payload_key_census(spark: SparkSession, root: str) -> DataFrame:
     """Key spellings per provider, top level and under ``data``."""
-    return msg.payload_key_census(_messages(spark, root))
+    return msg.payload_key_census(_messages(spark, root, parse=True))
 
 
 def replayed_messages(spark: SparkSession, root: str) -> DataFrame:
