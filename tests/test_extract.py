@@ -116,3 +116,13 @@ def test_strict_extraction_parses_once(spark, data_dir):
     messages = spark.read.parquet(str(data_dir / "sf0.001" / "messages.parquet"))
     plan = ingest_frame(messages, "strict")._jdf.queryExecution().executedPlan().toString()
     assert plan.count("from_json") == 1, plan
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_subscribed_messages_decode_like_python(spark, data_dir, folder):
+    path = data_dir / folder / "messages.parquet"
+    want = {(r["topic"], r["partition"], r["offset"]): brute.decode(r["value"])
+            for r in pq.read_table(path).to_pylist() if r["topic"] in ("obis", "idigbio", "gbif")}
+    got = {(r["source"], r["partition"], r["offset"]): r["json_str"]
+           for r in msg.subscribed_messages(spark.read.parquet(str(path))).collect()}
+    assert got == want
