@@ -144,9 +144,26 @@ def split_summary_by_source(spark: SparkSession, root: str, out: str | None = No
     labeled = labeled.where(F.col("source").isin(active)).cache()
     write_per_source(labeled, out or work_dir(spark, "split_summary"), active, order_by=SUMMARY_ORDER,
                      drop=["_window_time"])
-    row_no = F.row_number().over(Window.partitionBy("source").orderBy(*SUMMARY_ORDER))
-    return labeled.select(F.col("source").alias("file_source"), row_no.cast("int").alias("row_no"),
-                          *[c for c in agg.SUMMARY_COLUMNS if c != "source"])
+    numbered = number_in_label_order(labeled)
+    return numbered.select(F.col("source").alias("file_source"), "row_no",
+                           *[c for c in agg.SUMMARY_COLUMNS if c != "source"])
+
+
+def number_in_label_order(labeled: DataFrame) -> DataFrame:
+    """Add ``row_no``: each source's rows numbered from 1 in report order
+    (label, then window time), without putting a source's rows in one task.
+
+    Rows are ranked inside (source, label) groups, which hold one row per day
+    with that clock time; each group's offset is the row count of the
+    source's earlier labels, from a small table of one row per source and
+    label."""
+    per_label = labeled.groupBy("source", "window_start").agg(F.count(F.lit(1)).alias("n"))
+    earlier = Window.partitionBy("source").orderBy("window_start").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_label.select("source", "window_start",
+                               F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("offset"))
+    rank = F.row_number().over(Window.partitionBy("source", "window_start").orderBy("_window_time"))
+    return (labeled.join(offsets, ["source", "window_start"])
+            .withColumn("row_no", (F.col("offset") + rank).cast("int")).drop("offset"))
 
 
 def arrival_rates(spark: SparkSession, root: str) -> DataFrame:
