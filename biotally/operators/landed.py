@@ -107,3 +107,15 @@ def name_variants(occ: DataFrame) -> DataFrame:
             .groupBy("cleaned_name")
             .agg(F.count_distinct("scientific_name").alias("variants"), F.count(F.lit(1)).alias("records"))
             .where(F.col("variants") >= 2))
+
+
+def first_seen_species(occ: DataFrame, duration: str = config.WINDOW) -> DataFrame:
+    """Per window: how many names were landed for the first time in the whole
+    table (their earliest record falls in the window). A name's first sighting
+    is one aggregation keyed by name, so a very common name costs one partial
+    row per task."""
+    named = occ.where(F.col("timestamp").isNotNull() & F.col("scientific_name").isNotNull())
+    first = named.groupBy("scientific_name").agg(F.min("timestamp").alias("first_seen"))
+    firsts = tumbling_window(first.withColumnRenamed("first_seen", "timestamp"), duration)
+    return (firsts.groupBy("window").agg(F.count(F.lit(1)).alias("new_species"))
+            .select(*window_bounds(), "new_species"))

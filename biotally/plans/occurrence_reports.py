@@ -211,3 +211,8 @@ def renormalize_table(spark: SparkSession, path: str) -> str:
     """Backfill: re-clean the landed occurrence table at ``path`` and replace
     its content in one switch; returns where the old content was kept."""
     return replace_table(landed.renormalize(read_occurrences(spark, path)), path)
+
+
+def first_seen_species(spark: SparkSession, root: str) -> DataFrame:
+    """Names seen for the first time, per window."""
+    return label_windows(landed.first_seen_species(occurrences(spark, root)))
