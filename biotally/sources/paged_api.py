@@ -23,7 +23,7 @@ import urllib.request
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import DataSource, DataSourceReader, DataSourceStreamReader, InputPartition
 
 SCHEMA = "source string, page int, fetched_at timestamp, status int, body string"
 
@@ -76,10 +76,35 @@ class PagedApiReader(DataSourceReader):
             yield (self.source, page, dt.datetime.now(dt.timezone.utc), status, body)
 
 
+class PagedApiStreamReader(DataSourceStreamReader):
+    """The page range as a stream: the offset is the next page to fetch. A
+    micro-batch fetches every page not fetched yet up to the end of the
+    crawl range, spread over input partitions like the batch reader. The
+    checkpoint keeps the offset, so a harvest restarted with a longer range
+    continues with the next page and never fetches a page twice."""
+
+    def __init__(self, options: dict[str, str]):
+        self.pages = PagedApiReader(options)
+
+    def initialOffset(self) -> dict:
+        return {"page": self.pages.first_page}
+
+    def latestOffset(self) -> dict:
+        return {"page": self.pages.first_page + self.pages.max_pages}
+
+    def partitions(self, start: dict, end: dict):
+        step = self.pages.per_partition
+        return [PageRange(p, min(p + step, end["page"])) for p in range(start["page"], end["page"], step)]
+
+    def read(self, partition: PageRange):
+        return self.pages.read(partition)
+
+
 class PagedApiDataSource(DataSource):
-    """``spark.read.format("paged_api")`` with options ``url``, ``source``,
-    ``page_size``, ``first_page``, ``max_pages``, ``pages_per_partition``,
-    ``timeout``, ``retries``, ``backoff`` and ``on_error``."""
+    """``spark.read.format("paged_api")`` (or ``readStream``) with options
+    ``url``, ``source``, ``page_size``, ``first_page``, ``max_pages``,
+    ``pages_per_partition``, ``timeout``, ``retries``, ``backoff`` and
+    ``on_error``."""
 
     @classmethod
     def name(cls) -> str:
@@ -91,6 +116,9 @@ class PagedApiDataSource(DataSource):
     def reader(self, schema) -> PagedApiReader:
         return PagedApiReader(self.options)
 
+    def streamReader(self, schema) -> PagedApiStreamReader:
+        return PagedApiStreamReader(self.options)
+
 
 def read_pages(spark: SparkSession, source: str, url: str, page_size: int = 300, max_pages: int = 720,
                first_page: int = 0, pages_per_partition: int = 8, timeout: float = 30, retries: int = 3,
@@ -105,6 +133,19 @@ def read_pages(spark: SparkSession, source: str, url: str, page_size: int = 300,
             .load())
 
 
+def stream_pages(spark: SparkSession, source: str, url: str, page_size: int = 300, max_pages: int = 720,
+                 pages_per_partition: int = 8, retries: int = 3, on_error: str = "skip") -> DataFrame:
+    """The same pages as a stream whose offset is the next page; land it with
+    a checkpointed file sink so a restart continues where it stopped."""
+    spark.dataSource.register(PagedApiDataSource)
+    return (spark.readStream.format("paged_api")
+            .option("source", source).option("url", url).option("page_size", str(page_size))
+            .option("max_pages", str(max_pages))
+            .option("pages_per_partition", str(pages_per_partition)).option("retries", str(retries))
+            .option("on_error", on_error)
+            .load())
+
+
 def land_pages(pages: DataFrame, path: str) -> None:
     """Append fetched pages to the landed ``api_pages`` table at ``path``."""
     pages.write.mode("append").parquet(path)

@@ -58,23 +58,30 @@ def read_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigg
 
 def read_messages(spark: SparkSession, topics: Iterable[str] = config.PROVIDERS, *, path: str | None = None,
                   bootstrap_servers: str | None = None, starting_offsets: str = "latest",
-                  stream: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
+                  stream: bool = True, max_files_per_trigger: int | None = None,
+                  min_partitions: int | None = None, max_offsets_per_trigger: int | None = None) -> DataFrame:
     """The provider topics as one message stream (or batch).
 
     With ``bootstrap_servers`` this subscribes to the topics on the message
     brokers (needs Spark's Kafka connector); a first start skips existing
-    messages unless ``starting_offsets`` says otherwise. With ``path`` it reads
+    messages unless ``starting_offsets`` says otherwise; ``min_partitions``
+    splits large topic partitions over more tasks and
+    ``max_offsets_per_trigger`` bounds a micro-batch. With ``path`` it reads
     landed messages of the same layout from Parquet. Either way, messages of
     other topics are never returned.
     """
     topics = list(topics)
     if bootstrap_servers:
         reader = spark.readStream if stream else spark.read
-        df = (reader.format("kafka")
+        reader = (reader.format("kafka")
               .option("kafka.bootstrap.servers", bootstrap_servers)
               .option("subscribe", ",".join(topics))
-              .option("startingOffsets", starting_offsets)
-              .load())
+              .option("startingOffsets", starting_offsets))
+        if min_partitions:
+            reader = reader.option("minPartitions", str(min_partitions))
+        if max_offsets_per_trigger and stream:
+            reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+        df = reader.load()
     elif path:
         df = read_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger) if stream else spark.read.parquet(path)
     else:

@@ -32,3 +32,27 @@ def test_pages_fetched_and_harvested(spark, scratch):
                           pages_per_partition=4, retries=0)
     cursors = {r["page"]: r["after"] for r in pages.page_cursors(in_order).collect()}
     assert cursors == {0: "r0-2", 1: "r1-2", 2: "r1-2", 3: "r3-2"}
+
+
+def test_streamed_pages_resume_after_restart(spark, scratch):
+    from biotally.sources.paged_api import stream_pages
+
+    folder = os.path.join(scratch, "api")
+    os.makedirs(folder)
+    # Page bodies made up for the test.
+    for page in range(5):
+        with open(os.path.join(folder, f"page-{page}.json"), "w") as fh:
+            json.dump({"results": [{"id": page}]}, fh)
+    out, checkpoint = os.path.join(scratch, "landed"), os.path.join(scratch, "checkpoint")
+
+    def run(max_pages):
+        stream = stream_pages(spark, "gbif", f"file://{folder}/page-{{page}}.json", page_size=1,
+                              max_pages=max_pages, retries=0)
+        q = (stream.writeStream.format("parquet").option("path", out).option("checkpointLocation", checkpoint)
+             .trigger(availableNow=True).start())
+        q.awaitTermination()
+
+    run(3)
+    assert sorted(r["page"] for r in spark.read.parquet(out).collect()) == [0, 1, 2]
+    run(5)  # restarted with a longer crawl: continues after page 2
+    assert sorted(r["page"] for r in spark.read.parquet(out).collect()) == [0, 1, 2, 3, 4]
