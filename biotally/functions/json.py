@@ -110,3 +110,18 @@ def pick_alias(entries: Column, aliases: tuple[str, ...]) -> Column:
 def pick_field(members: Column, aliases: tuple[str, ...]) -> Column:
     """Case-insensitive field lookup over one object's members (a map)."""
     return pick_alias(alias_entries(members, aliases), aliases)
+
+
+def escape_non_ascii(text: Column) -> Column:
+    """JSON text with every non-ASCII character written as a ``\\uXXXX``
+    escape (a surrogate pair above U+FFFF), as JSON writers that keep output
+    ASCII do. Spark's JSON writer emits such characters as they are; texts
+    without them are returned unchanged, so most rows skip the per-character
+    work."""
+    def escaped(c: Column) -> Column:
+        units = F.lower(F.hex(F.encode(c, "UTF-16BE")))
+        pair = F.when(F.length(units) == 8, F.concat(F.lit("\\u"), F.substring(units, 5, 4))).otherwise(F.lit(""))
+        return F.when(c.rlike("[^\\x00-\\x7F]"), F.concat(F.lit("\\u"), F.substring(units, 1, 4), pair)).otherwise(c)
+
+    return F.when(text.rlike("[^\\x00-\\x7F]"), F.array_join(F.transform(F.split(text, ""), escaped), "")) \
+        .otherwise(text)
