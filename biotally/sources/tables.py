@@ -45,14 +45,16 @@ def read_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigg
 
     New files are picked up as they land; ``max_files_per_trigger`` bounds a
     micro-batch. A single file is streamed through its folder and a glob
-    filter on its name.
+    filter on its name, and its rows are spread over the cores, since one
+    file gives a micro-batch as few tasks as it has row groups.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     local = path[len("file:"):] if path.startswith("file:") else path
     if "://" not in local and os.path.isfile(local):
-        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(path) or ".")
+        stream = reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(path) or ".")
+        return stream.repartition(spark.sparkContext.defaultParallelism)
     return reader.parquet(path)
 
 
