@@ -90,3 +90,42 @@ def invalid_reason(value: bytes | None) -> str | None:
 
 def truthy(v) -> bool:
     return bool(v)
+
+
+_SKIP = object()
+
+
+def _strict_text(v):
+    if v is None:
+        return None
+    if isinstance(v, float) and v != v:
+        return '"NaN"'
+    if isinstance(v, float) and v in (float("inf"), float("-inf")):
+        return '"Infinity"' if v > 0 else '"-Infinity"'
+    return _text(v)
+
+
+def strict(value: bytes | None):
+    """First-generation fields, or a marker when the text needs the lenient
+    reader's single-quote handling, which this reference does not model."""
+    text = decode(value)
+    if text is None:
+        return None, None
+    try:
+        obj, _ = json.JSONDecoder().raw_decode(text.lstrip(" \t\n\r"))
+    except ValueError:
+        return _SKIP
+    if not isinstance(obj, dict):
+        return None, None
+
+    def first(*keys):
+        for k in keys:
+            t = _strict_text(obj.get(k))
+            if t is not None:
+                return t.lower().strip(" ")
+        return None
+    return first("dwc:kingdom", "kingdom"), first("dwc:scientificName", "scientificname")
+
+
+def is_skip(v) -> bool:
+    return v is _SKIP

@@ -126,3 +126,16 @@ def test_subscribed_messages_decode_like_python(spark, data_dir, folder):
     got = {(r["source"], r["partition"], r["offset"]): r["json_str"]
            for r in msg.subscribed_messages(spark.read.parquet(str(path))).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_strict_fields_match_reference(spark, data_dir, folder):
+    path = data_dir / folder / "messages.parquet"
+    rows = pq.read_table(path).to_pylist()
+    want = {(r["topic"], r["partition"], r["offset"]): brute.strict(r["value"])
+            for r in rows if r["topic"] in ("obis", "idigbio", "gbif")}
+    got = {(r["source"], r["partition"], r["offset"]): (r["kingdom"], r["scientific_name"])
+           for r in msg.strict_fields(spark.read.parquet(str(path))).collect()}
+    assert got.keys() == want.keys()
+    bad = [(k, got[k], want[k]) for k in want if not brute.is_skip(want[k]) and got[k] != want[k]]
+    assert not bad, bad[:5]
