@@ -139,3 +139,23 @@ def test_strict_fields_match_reference(spark, data_dir, folder):
     assert got.keys() == want.keys()
     bad = [(k, got[k], want[k]) for k in want if not brute.is_skip(want[k]) and got[k] != want[k]]
     assert not bad, bad[:5]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_payload_key_census_matches_reference(spark, data_dir, folder):
+    path = data_dir / folder / "messages.parquet"
+    want = {}
+    for r in pq.read_table(path).to_pylist():
+        if r["topic"] not in ("obis", "idigbio", "gbif"):
+            continue
+        obj = brute.load_one(brute.decode(r["value"]))
+        if not isinstance(obj, dict):
+            continue
+        levels = [("top", obj)] + ([("data", obj["data"])] if isinstance(obj.get("data"), dict) else [])
+        for level, members in levels:
+            for key, value in members.items():
+                n, filled = want.get((r["topic"], level, key), (0, 0))
+                want[(r["topic"], level, key)] = (n + 1, filled + (value is not None))
+    got = {(r["source"], r["level"], r["key_name"]): (r["messages"], r["filled"])
+           for r in msg.payload_key_census(spark.read.parquet(str(path))).collect()}
+    assert got == want
