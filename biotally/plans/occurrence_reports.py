@@ -24,6 +24,7 @@ from biotally.sources.tables import read_occurrences, read_table, table_path
 
 
 def occurrences(spark: SparkSession, root: str) -> DataFrame:
+    """The landed occurrence table (UTC session, four columns)."""
     use_utc(spark)
     return read_occurrences(spark, table_path(root, "occurrences"))
 
