@@ -4,6 +4,7 @@ jobs on small tables."""
 from __future__ import annotations
 
 import json
+import re
 
 KINGDOM_ALIASES = ("dwc:kingdom", "kingdom", "taxonkingdom", "taxon_kingdom")
 NAME_ALIASES = ("dwc:scientificname", "scientificname", "scientific_name", "acceptedscientificname",
@@ -106,15 +107,20 @@ def _strict_text(v):
 
 
 def strict(value: bytes | None):
-    """First-generation fields, or a marker when the text needs the lenient
-    reader's single-quote handling, which this reference does not model."""
+    """First-generation fields under the lenient reading: single-quoted
+    strings accepted, text after a complete value ignored."""
     text = decode(value)
     if text is None:
         return None, None
     try:
         obj, _ = json.JSONDecoder().raw_decode(text.lstrip(" \t\n\r"))
     except ValueError:
-        return _SKIP
+        # The lenient reader also takes single-quoted strings.
+        requoted = re.sub(r"'([^'\\\"]*)'", r'"\1"', text)
+        try:
+            obj, _ = json.JSONDecoder().raw_decode(requoted.lstrip(" \t\n\r"))
+        except ValueError:
+            return None, None
     if not isinstance(obj, dict):
         return None, None
 

@@ -159,3 +159,30 @@ def test_payload_key_census_matches_reference(spark, data_dir, folder):
     got = {(r["source"], r["level"], r["key_name"]): (r["messages"], r["filled"])
            for r in msg.payload_key_census(spark.read.parquet(str(path))).collect()}
     assert got == want
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_extraction_drift_matches_reference(spark, data_dir, folder):
+    path = data_dir / folder / "messages.parquet"
+    want, unknown = {}, set()
+    for r in pq.read_table(path).to_pylist():
+        if r["topic"] not in ("obis", "idigbio", "gbif"):
+            continue
+        s, t = brute.strict(r["value"]), brute.tolerant(r["value"])
+        if brute.is_skip(s):
+            unknown.add(r["topic"])
+            continue
+        sk, tk = s != (None, None), t != (None, None)
+        c = want.setdefault(r["topic"], [0, 0, 0, 0, 0, 0])
+        c[0] += 1
+        c[1] += sk
+        c[2] += tk
+        c[3] += sk and tk
+        c[4] += sk and tk and s[0] != t[0]
+        c[5] += sk and tk and s[1] != t[1]
+    got = {r["source"]: [r["messages"], r["strict_kept"], r["tolerant_kept"], r["both_kept"], r["kingdom_differs"],
+                         r["name_differs"]]
+           for r in msg.extraction_drift(spark, spark.read.parquet(str(path))).collect()}
+    assert set(got) == {"obis", "idigbio", "gbif"} and not unknown
+    for source, counts in want.items():
+        assert got[source] == counts, source
