@@ -102,14 +102,13 @@ class SummaryStore:
         todo_parts = sorted({w // self.windows_per_part for w in todo})
         new = F.col("wid").isin(todo)
         old_names = _read_partitions(spark, self.names_root, "part", todo_parts, self.NAMES_SCHEMA)
-        new_names = old_names.unionByName(names.where(new)).distinct()
+        new_names = old_names.unionByName(names.where(new)).distinct().persist()
         measures = ["plant_records", "animal_records", "fungi_records", "total_records"]
         merged = (stored.where(F.col("part").isin(todo_parts)).select("part", "wid", "source", *measures)
                   .unionByName(counts.where(new))
                   .groupBy("part", "wid", "source").agg(*[F.sum(m).cast("bigint").alias(m) for m in measures]))
         _replace_partitions(new_names, self.names_root, "part")
-        species = (_read_partitions(spark, self.names_root, "part", todo_parts, self.NAMES_SCHEMA)
-                   .where(new).groupBy("wid", "source").agg(F.count(F.lit(1)).alias("unique_species")))
+        species = new_names.where(new).groupBy("wid", "source").agg(F.count(F.lit(1)).alias("unique_species"))
         refreshed = (merged.where(new).join(species, ["wid", "source"], "left")
                      .select("source", "plant_records", "animal_records", "fungi_records",
                              F.coalesce("unique_species", F.lit(0)).cast("bigint").alias("unique_species"),
@@ -117,7 +116,7 @@ class SummaryStore:
         # Windows of the rewritten blocks that this batch did not touch stay as stored.
         unchanged = stored.where(F.col("part").isin(todo_parts) & ~new)
         _replace_partitions(refreshed.unionByName(unchanged), self.summary_root, "part")
-        for cached in (counts, stored, rows):
+        for cached in (counts, stored, rows, new_names):
             cached.unpersist()
 
     def read(self) -> DataFrame:
