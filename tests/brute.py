@@ -1,4 +1,4 @@
-"""Row-at-a-time reference implementations, used only to check the Spark
+"""Row-at-a-time brute-force versions, used only to check the Spark
 jobs on small tables."""
 
 from __future__ import annotations

@@ -1,5 +1,5 @@
 """Extraction: the strict and tolerant rules on hand-made payloads, and the
-tolerant rule against a row-at-a-time reference on the message tables."""
+tolerant rule against a row-at-a-time brute-force version on the message tables."""
 
 import pyarrow.parquet as pq
 import pytest
@@ -80,7 +80,7 @@ def test_unknown_mode_is_an_error(spark):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_tolerant_fields_match_reference(spark, data_dir, folder):
+def test_tolerant_fields_match_brute_force(spark, data_dir, folder):
     path = data_dir / folder / "messages.parquet"
     rows = pq.read_table(path).to_pylist()
     want = {(r["topic"], r["partition"], r["offset"]): brute.tolerant(r["value"])
@@ -93,7 +93,7 @@ def test_tolerant_fields_match_reference(spark, data_dir, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_invalid_payloads_match_reference(spark, data_dir, folder):
+def test_invalid_payloads_match_brute_force(spark, data_dir, folder):
     path = data_dir / folder / "messages.parquet"
     rows = pq.read_table(path).to_pylist()
     want = {(r["topic"], r["partition"], r["offset"]): brute.invalid_reason(r["value"])
@@ -129,7 +129,7 @@ def test_subscribed_messages_decode_like_python(spark, data_dir, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_strict_fields_match_reference(spark, data_dir, folder):
+def test_strict_fields_match_brute_force(spark, data_dir, folder):
     path = data_dir / folder / "messages.parquet"
     rows = pq.read_table(path).to_pylist()
     want = {(r["topic"], r["partition"], r["offset"]): brute.strict(r["value"])
@@ -142,7 +142,7 @@ def test_strict_fields_match_reference(spark, data_dir, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_payload_key_census_matches_reference(spark, data_dir, folder):
+def test_payload_key_census_matches_brute_force(spark, data_dir, folder):
     path = data_dir / folder / "messages.parquet"
     want = {}
     for r in pq.read_table(path).to_pylist():
@@ -162,7 +162,7 @@ def test_payload_key_census_matches_reference(spark, data_dir, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_extraction_drift_matches_reference(spark, data_dir, folder):
+def test_extraction_drift_matches_brute_force(spark, data_dir, folder):
     path = data_dir / folder / "messages.parquet"
     want, unknown = {}, set()
     for r in pq.read_table(path).to_pylist():
