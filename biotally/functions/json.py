@@ -49,18 +49,30 @@ def with_single_object(df: DataFrame, text_col: str, out: str = "_p",
     per row however often the result is used.
     """
     text = F.col(text_col)
-    schema = (f"v struct<`{wrapper}`: map<string,string>>, {_CORRUPT} string" if wrapper
+    # With partial results (Spark's default) a wrapper member that is not an
+    # object only nulls that member, so one parse both checks the text and
+    # types the member. Without them it would void the whole parse, so the
+    # member gets a parse of its own.
+    partial = df.sparkSession.conf.get("spark.sql.json.enablePartialResults", "true").lower() == "true"
+    typed_here = bool(wrapper) and partial
+    schema = (f"v struct<`{wrapper}`: map<string,string>>, {_CORRUPT} string" if typed_here
               else f"{_CORRUPT} string")
-    parsed = df.withColumns({
+    columns = {
         "_as_array": F.from_json(_array_wrapped(text), "array<map<string,string>>", STRICT_JSON),
         "_as_object": F.from_json(_object_wrapped(text), schema, _STRICT_WITH_CORRUPT),
-    })
+    }
+    if wrapper and not typed_here:
+        columns["_member"] = F.from_json(text, f"`{wrapper}` map<string,string>", STRICT_JSON)[wrapper]
+    parsed = df.withColumns(columns)
     top = F.try_element_at(F.col("_as_array"), F.lit(1))
-    closed = F.col("_as_object.v").isNotNull() if wrapper else F.col(f"_as_object.{_CORRUPT}").isNull()
+    closed = F.col("_as_object.v").isNotNull() if typed_here else F.col(f"_as_object.{_CORRUPT}").isNull()
     single = (F.size("_as_array") == 1) & top.isNotNull() & closed
-    wrapped = F.col("_as_object.v")[wrapper] if wrapper else F.lit(None).cast("map<string,string>")
+    if not wrapper:
+        wrapped = F.lit(None).cast("map<string,string>")
+    else:
+        wrapped = F.col("_as_object.v")[wrapper] if typed_here else F.col("_member")
     return parsed.withColumn(out, F.struct(F.when(single, top).alias("top"), F.when(single, wrapped).alias("wrapped"))) \
-        .drop("_as_array", "_as_object")
+        .drop(*columns)
 
 
 def with_json_kind(df: DataFrame, text_col: str, out: str = "json_kind") -> DataFrame:

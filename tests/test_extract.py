@@ -186,3 +186,14 @@ def test_extraction_drift_matches_brute_force(spark, data_dir, folder):
     assert set(got) == {"obis", "idigbio", "gbif"} and not unknown
     for source, counts in want.items():
         assert got[source] == counts, source
+
+
+def test_tolerant_cases_without_partial_results(spark):
+    spark.conf.set("spark.sql.json.enablePartialResults", "false")
+    try:
+        decoded = decode_messages(_messages(spark, [c[0] for c in CASES]), keep=["offset"])
+        tolerant = _by_offset(extract_tolerant(decoded, keep=["offset"]))
+    finally:
+        spark.conf.unset("spark.sql.json.enablePartialResults")
+    for i, (payload, _, want_tolerant) in enumerate(CASES):
+        assert tolerant[i] == (want_tolerant or (None, None)), payload
