@@ -74,3 +74,22 @@ def streaming_kingdom_counts(spark: SparkSession, root: str) -> DataFrame:
                    kingdom_measures(("plant_count", "animal_count", "fungi_count")),
                    "window_start timestamp, window_end timestamp, plant_count bigint, animal_count bigint, "
                    "fungi_count bigint")
+
+
+def run_messages_to_summary(spark: SparkSession, messages_path: str, out: str,
+                            max_files_per_trigger: int | None = None) -> SummaryStore:
+    """Two chained continuous queries: the tolerant ingest lands messages in
+    ``out/ingest/occurrences`` (a checkpointed file sink), and the summary
+    query streams that landed table, through its commit log, into the store
+    under ``out/summary``. Each resumes from its own checkpoint."""
+    from biotally.plans.message_jobs import run_ingest
+
+    landed = run_ingest(spark, messages_path, f"{out}/ingest", "tolerant", max_files_per_trigger)
+    return run_summary(spark, landed, f"{out}/summary", max_files_per_trigger)
+
+
+def streaming_messages_to_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Messages to the per-source window summary, continuously: ingest and
+    summary run as two streams connected by the landed table."""
+    use_utc(spark)
+    return run_messages_to_summary(spark, table_path(root, "messages"), work_dir(spark, "messages_summary")).read()
