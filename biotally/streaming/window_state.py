@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from biotally import config
 from biotally.operators.aggregate import kingdom_measures
 from biotally.operators.windows import window_bounds, window_id, window_start_of
-from biotally.session import path_exists
+from biotally.session import path_exists, read_small_text, write_small_text
 
 
 def _read_partitions(spark: SparkSession, root: str, column: str, values: Sequence[int], schema: str) -> DataFrame:
@@ -119,6 +119,17 @@ class SummaryStore:
         for cached in (counts, stored, rows, new_names):
             cached.unpersist()
 
+    def bind(self, checkpoint: str) -> None:
+        """Tie the store to one streaming checkpoint. Micro-batch numbers are
+        only meaningful within one checkpoint, so feeding the store from a
+        query with another checkpoint is refused rather than merged wrongly."""
+        marker = f"{self.root}/_checkpoint"
+        bound = read_small_text(self.spark, marker)
+        if bound is None:
+            write_small_text(self.spark, marker, checkpoint)
+        elif bound != checkpoint:
+            raise ValueError(f"summary store {self.root} is fed by checkpoint {bound}, not {checkpoint}")
+
     def read(self) -> DataFrame:
         """The stored summary: ``window_start, window_end, source,
         plant_records, animal_records, fungi_records, unique_species,
@@ -136,6 +147,7 @@ class SummaryStore:
 def maintain_summary(stream: DataFrame, store: SummaryStore, checkpoint: str, available_now: bool = False,
                      processing_time: str | None = None) -> StreamingQuery:
     """Merge every micro-batch of an occurrence stream into ``store``."""
+    store.bind(checkpoint)
     writer = stream.writeStream.foreachBatch(store.merge).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
