@@ -93,9 +93,13 @@ def with_json_kind(df: DataFrame, text_col: str, out: str = "json_kind") -> Data
 
 
 def json_scalar_text(raw: Column) -> Column:
-    """Text of a parsed member as a JSON reader sees it: Spark renders the bare
-    numbers NaN and Infinity as quoted words; give them back as numbers."""
-    return F.when(raw.isin('"NaN"', '"Infinity"', '"-Infinity"'), F.regexp_replace(raw, '"', "")).otherwise(raw)
+    """Text of a parsed member as a number: Spark renders the bare JSON
+    numbers NaN and Infinity as quoted words; give them back as the words a
+    float prints as (``nan``, ``inf``, ``-inf``)."""
+    return (F.when(raw == '"NaN"', F.lit("nan"))
+            .when(raw == '"Infinity"', F.lit("inf"))
+            .when(raw == '"-Infinity"', F.lit("-inf"))
+            .otherwise(raw))
 
 
 def alias_entries(members: Column, aliases: tuple[str, ...]) -> Column:
