@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from biotally import config
@@ -18,10 +19,21 @@ from biotally.operators.extract import ingest_frame
 
 
 def write_occurrences(stream: DataFrame, path: str, checkpoint: str, available_now: bool = False,
-                      processing_time: str | None = None, query_name: str | None = None) -> StreamingQuery:
-    """Append every micro-batch of ``stream`` to the Parquet table at ``path``."""
+                      processing_time: str | None = None, query_name: str | None = None,
+                      partition_by_day: bool = False) -> StreamingQuery:
+    """Append every micro-batch of ``stream`` to the Parquet table at ``path``.
+
+    With ``partition_by_day`` the table is partitioned by the UTC day of the
+    publish time (a ``day`` column), so reports over a time range read only
+    the days they need; readers that select the four occurrence columns are
+    unaffected."""
+    if partition_by_day:
+        utc_day = F.floor(F.unix_seconds("timestamp") / F.lit(86400)).cast("int")
+        stream = stream.withColumn("day", F.date_from_unix_date(utc_day))
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("path", path).option("checkpointLocation", checkpoint))
+    if partition_by_day:
+        writer = writer.partitionBy("day")
     if query_name:
         writer = writer.queryName(query_name)
     if available_now:
@@ -33,7 +45,8 @@ def write_occurrences(stream: DataFrame, path: str, checkpoint: str, available_n
 
 def ingest(messages: DataFrame, path: str, checkpoint: str, mode: str = "tolerant",
            topics: Iterable[str] = config.PROVIDERS, available_now: bool = False,
-           processing_time: str | None = None) -> StreamingQuery:
+           processing_time: str | None = None, partition_by_day: bool = False) -> StreamingQuery:
     """Start the ingest job over a message stream; ``mode`` picks the
     extraction generation (``tolerant`` or ``strict``)."""
-    return write_occurrences(ingest_frame(messages, mode, topics), path, checkpoint, available_now, processing_time)
+    return write_occurrences(ingest_frame(messages, mode, topics), path, checkpoint, available_now, processing_time,
+                             partition_by_day=partition_by_day)
