@@ -4,5 +4,5 @@ t AS (SELECT host, "timestamp", list_sum(ticks) AS total FROM k),
 r AS (SELECT host, "timestamp",
              total < lag(total) OVER (PARTITION BY host ORDER BY "timestamp", total) AS reset FROM t)
 SELECT host, count(*) AS samples, count(*) FILTER (WHERE reset) AS resets,
-       min("timestamp") FILTER (WHERE reset) AS first_reset
+       timezone('UTC', min("timestamp") FILTER (WHERE reset)) AS first_reset
 FROM r GROUP BY host

@@ -14,4 +14,4 @@ u AS (
          CASE WHEN d_total = 0 THEN 0.0 ELSE
            round(CAST(100 AS DECIMAL(38, 10)) * (d_total - d_idle) / d_total, 2)::DOUBLE END AS cpu_percent
   FROM d WHERE d_total IS NOT NULL)
-SELECT * FROM u
+SELECT host, timezone('UTC', "timestamp") AS "timestamp", cpu_percent FROM u

@@ -2,7 +2,7 @@
 WITH o AS (
   SELECT source, kingdom, scientific_name, epoch_us("timestamp") // 120000000 AS wid
   FROM occurrences WHERE source IS NOT NULL AND "timestamp" IS NOT NULL)
-SELECT to_timestamp(wid * 120) AS window_start, to_timestamp(wid * 120 + 120) AS window_end, source,
+SELECT make_timestamp(wid * 120000000) AS window_start, make_timestamp((wid + 1) * 120000000) AS window_end, source,
        count(*) FILTER (WHERE kingdom = 'plantae') AS plant_records,
        count(*) FILTER (WHERE kingdom = 'animalia') AS animal_records,
        count(*) FILTER (WHERE kingdom = 'fungi') AS fungi_records,
