@@ -74,7 +74,21 @@ class SummaryStore:
         self.windows_per_part = windows_per_part
         self.summary_root, self.names_root = f"{self.root}/summary", f"{self.root}/names"
 
+    def _check_layout(self) -> None:
+        # A window must always land in the same block, so the window length and
+        # block size of a store never change once it holds data.
+        if getattr(self, "_layout_checked", False):
+            return
+        marker, layout = f"{self.root}/_layout", f"seconds={self.seconds} windows_per_part={self.windows_per_part}"
+        stored = read_small_text(self.spark, marker)
+        if stored is None:
+            write_small_text(self.spark, marker, layout)
+        elif stored != layout:
+            raise ValueError(f"summary store {self.root} was built with {stored}, not {layout}")
+        self._layout_checked = True
+
     def merge(self, batch: DataFrame, batch_id: int) -> None:
+        self._check_layout()
         spark = self.spark
         wid = window_id("timestamp", self.seconds)
         rows = (batch.where(F.col("source").isNotNull() & F.col("timestamp").isNotNull())
