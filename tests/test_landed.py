@@ -27,3 +27,22 @@ def test_busiest_windows_ties_by_time(spark):
     assert [r["rank"] for r in got] == list(range(1, 11))
     assert got[0]["window_start"] == T0 + dt.timedelta(minutes=8) and got[0]["records"] == 2
     assert [r["window_start"] for r in got[1:]] == sorted(r["window_start"] for r in got[1:])
+
+
+def test_small_blocks_change_nothing(spark, data_dir):
+    """The blockwise scans give the same answer whatever the block size."""
+    from pyspark.sql import functions as F
+
+    from biotally.operators import messages as msg
+    from biotally.sources.tables import read_occurrences
+
+    for folder in ("sf0.001", "odd"):
+        messages = spark.read.parquet(str(data_dir / folder / "messages.parquet"))
+        whole = sorted(map(tuple, msg.late_message_census(messages).collect()))
+        for block in (1, 3, 17):
+            assert sorted(map(tuple, msg.late_message_census(messages, block_size=block).collect())) == whole
+        occ = read_occurrences(spark, str(data_dir / folder / "occurrences.parquet"))
+        gaps = sorted(map(tuple, landed.missing_windows(occ).collect()))
+        for block in (1, 7, 50):
+            assert sorted(map(tuple, landed.missing_windows(occ, windows_per_block=block).collect())) == gaps
+        assert landed.missing_windows(occ).where(F.col("window_start") >= F.col("window_end")).count() == 0
