@@ -75,7 +75,8 @@ def run_ingest(spark: SparkSession, messages_path: str, out: str, mode: str = "t
     ``messages_path`` (``trigger(availableNow)``) into ``out/occurrences``
     with its checkpoint in ``out/checkpoint``; returns the table path.
     Running it again on the same ``out`` resumes from the checkpoint."""
-    stream = read_messages(spark, path=messages_path, stream=True, max_files_per_trigger=max_files_per_trigger)
+    stream = read_messages(spark, path=messages_path, stream=True, max_files_per_trigger=max_files_per_trigger,
+                           spread=True)
     table = f"{out}/occurrences"
     query = ingest(stream, table, f"{out}/checkpoint", mode=mode, available_now=True)
     query.awaitTermination()
