@@ -80,3 +80,13 @@ def test_window_reports_match_separate_reports(spark, data_dir, scratch, folder)
         exact[(r["w"], None, "species")] = r["count"]
     assert by["species_counts"].keys() == exact.keys()
     assert all(abs(by["species_counts"][k] - v) <= max(2, 0.15 * v) for k, v in exact.items())
+
+
+def test_per_source_counts_files_have_no_header(spark, data_dir, scratch):
+    report = occurrence_reports.per_source_counts_report(spark, str(data_dir / "odd"), out=scratch)
+    rows = [[str(v) for v in r] for r in report.collect()]
+    assert [r[0] for r in rows] == sorted(r[0] for r in rows)
+    assert _csv(os.path.join(scratch, "report")) == [report.columns] + rows
+    for source in ("obis", "idigbio", "gbif"):
+        part = _csv(os.path.join(scratch, "per_source", f"file_source={source}"))
+        assert part == [r for r in rows if r[2] == source]
