@@ -1,0 +1 @@
+"""Column expressions: decoding, cleaning, labels and JSON field lookup."""

@@ -1,0 +1,2 @@
+"""DataFrame-to-DataFrame building blocks; each works on batch and, where it
+is stateless, on streaming DataFrames."""

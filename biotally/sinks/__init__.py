@@ -1,0 +1,2 @@
+"""Writers: headed CSV reports, per-provider report files, topic publishing
+and whole-table replacement."""

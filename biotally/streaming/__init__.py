@@ -1,0 +1,2 @@
+"""Structured Streaming jobs: continuous ingest and continuously maintained
+window reports."""
