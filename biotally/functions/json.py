@@ -28,6 +28,30 @@ _CORRUPT = "_corrupt_record"
 _STRICT_WITH_CORRUPT = {**STRICT_JSON, "columnNameOfCorruptRecord": _CORRUPT}
 
 
+# Spark's parser rewrites numbers (0.0005 becomes 5.0E-4). Before parsing, each
+# valid number outside strings is put into a string behind this mark, a code
+# point that Unicode reserves for internal use; invalid numbers stay as they
+# are, so the parser still rejects them.
+_MARK = "\ufdd0"
+_NUMBERS = (r'\G((?:[^"\d-]++|-(?!\d)|"(?:[^"\\]++|\\.)*+")*+)'
+            r"(-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?+\d++)?+)(?![\d.eE+-])")
+
+
+def marked_numbers(text: Column) -> Column:
+    """JSON text whose numbers survive parsing; :func:`as_written` undoes it."""
+    return F.regexp_replace(text, _NUMBERS, f'$1"{_MARK}$2"')
+
+
+def as_written(value: Column) -> Column:
+    """A parsed value, or JSON text that the parser gave back, with the
+    numbers as the original text writes them."""
+    return F.regexp_replace(value, f'"{_MARK}([^"]*+)"|^{_MARK}', "$1")
+
+
+def is_marked_number(value: Column) -> Column:
+    return value.startswith(_MARK)
+
+
 def _array_wrapped(text: Column) -> Column:
     return F.concat(F.lit("["), text, F.lit("]"))
 
@@ -44,11 +68,12 @@ def with_single_object(df: DataFrame, text_col: str, out: str = "_p",
     ``top`` holds the object's members (NULL when the text is not one JSON
     object), ``wrapped`` the members of the object under the exact key
     ``wrapper`` (NULL unless that member holds an object). Nested values are
-    kept as compact JSON text; numbers and booleans as their text. The two
+    kept as compact JSON text; numbers and booleans as their text, once
+    :func:`as_written` has been applied to the values. The two
     wrapper parses are separate columns of one projection, so each runs once
     per row however often the result is used.
     """
-    text = F.col(text_col)
+    text = marked_numbers(F.col(text_col))
     # With partial results (Spark's default) a wrapper member that is not an
     # object only nulls that member, so one parse both checks the text and
     # types the member. Without them it would void the whole parse, so the
@@ -93,13 +118,13 @@ def with_json_kind(df: DataFrame, text_col: str, out: str = "json_kind") -> Data
 
 
 def json_scalar_text(raw: Column) -> Column:
-    """Text of a parsed member as a number: Spark renders the bare JSON
-    numbers NaN and Infinity as quoted words; give them back as the words a
+    """Text of a parsed member: numbers as written; Spark renders the bare
+    JSON numbers NaN and Infinity as quoted words, which become the words a
     float prints as (``nan``, ``inf``, ``-inf``)."""
     return (F.when(raw == '"NaN"', F.lit("nan"))
             .when(raw == '"Infinity"', F.lit("inf"))
             .when(raw == '"-Infinity"', F.lit("-inf"))
-            .otherwise(raw))
+            .otherwise(as_written(raw)))
 
 
 def alias_entries(members: Column, aliases: tuple[str, ...]) -> Column:

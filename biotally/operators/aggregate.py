@@ -46,7 +46,7 @@ def kingdom_counts(occ: DataFrame, duration: str = config.WINDOW,
                             duration)
 
 
-def species_counts_approx(occ: DataFrame, duration: str = config.WINDOW, rsd: float = 0.05,
+def species_counts_approx(occ: DataFrame, duration: str = config.WINDOW, rsd: float = 0.02,
                           by: Iterable[str] = ()) -> DataFrame:
     """Approximate distinct names (HyperLogLog++) per window and ``by``, after
     dropping null names, so an all-null window has no row."""

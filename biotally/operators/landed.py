@@ -53,7 +53,14 @@ def missing_windows(occ: DataFrame, seconds: int = config.WINDOW_SECONDS, window
                      F.col("next_block_first"))
     gaps = present.join(following, ["source", "block"]).withColumn("next_wid", nxt) \
         .where(F.col("next_wid") > F.col("wid") + 1)
-    missing = gaps.select("source", F.explode(F.sequence(F.col("wid") + 1, F.col("next_wid") - 1)).alias("wid"))
+    # A gap may span centuries if one timestamp is wrong: it is cut into days,
+    # and each day into windows on its own.
+    first, last, size = F.col("wid") + 1, F.col("next_wid") - 1, F.lit(windows_per_block)
+    days = (gaps.select("source", first.alias("first"), last.alias("last"),
+                        F.explode(F.sequence(F.floor(first / size), F.floor(last / size))).alias("day"))
+            .repartition("source", "day"))
+    missing = days.select("source", F.explode(F.sequence(
+        F.greatest("first", F.col("day") * size), F.least("last", (F.col("day") + 1) * size - 1))).alias("wid"))
     return missing.select(
         "source",
         window_start_of(F.col("wid"), seconds).alias("window_start"),
@@ -70,7 +77,7 @@ def cross_source_species(occ: DataFrame, duration: str = config.WINDOW) -> DataF
             .select(*window_bounds(), "species", "shared_species"))
 
 
-def species_overall(occ: DataFrame, rsd: float = 0.05) -> DataFrame:
+def species_overall(occ: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Approximate distinct names per source over the whole table."""
     return (occ.where(F.col("source").isNotNull() & F.col("scientific_name").isNotNull())
             .groupBy("source").agg(F.approx_count_distinct("scientific_name", rsd).alias("species")))

@@ -2,8 +2,9 @@
 
 Jobs that land tables, checkpoints or report files write under the folder the
 cluster names in ``spark.checkpoint.dir`` (a shared file system on a real
-cluster). Only when that setting is absent, as in a local test session, is a
-fresh local folder created and registered.
+cluster). Only a local session, such as a test's, gets a fresh local folder
+when that setting is absent; on a cluster its absence is an error, as machines
+would not see each other's files.
 """
 
 from __future__ import annotations
@@ -29,6 +30,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         except Exception:
             root = None
     if not root:
+        if not spark.conf.get("spark.master", "").startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         root = tempfile.mkdtemp(prefix="biotally-")
         spark.conf.set("spark.checkpoint.dir", root)
         try:

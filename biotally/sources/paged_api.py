@@ -10,6 +10,10 @@ the last retry the row keeps the HTTP status and a null body
 (for example with :func:`land_pages`) before parsing them: a retried task
 fetches again.
 
+How many pages a crawl covers is for the caller to say. A partition stops after
+a page without records, since the pages behind it are empty as well; a provider
+that starts again from its first page is crawled anew by the next job.
+
 The URL template may use ``{page}``, ``{offset}`` and ``{limit}``; ``file://``
 URLs work too.
 """
@@ -17,6 +21,8 @@ URLs work too.
 from __future__ import annotations
 
 import datetime as dt
+import http.client
+import json
 import time
 import urllib.error
 import urllib.request
@@ -43,20 +49,29 @@ def fetch(url: str, timeout: float, retries: int, backoff: float) -> tuple[int,
                 return getattr(response, "status", None) or 200, response.read().decode("utf-8", "replace")
         except urllib.error.HTTPError as err:
             status = err.code
-        except (urllib.error.URLError, OSError):
+        except (urllib.error.URLError, http.client.HTTPException, OSError):
             status = 0
         if attempt < retries:
             time.sleep(backoff * (2 ** attempt))
     return status, None
 
 
+def has_ended(body: str | None) -> bool:
+    """Whether a page says that the data has ended: its record list is empty."""
+    try:
+        page = json.loads(body or "")
+    except ValueError:
+        return False
+    return isinstance(page, dict) and [] in (page.get("results"), page.get("items"))
+
+
 class PagedApiReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.source = options.get("source", "")
         self.url = options["url"]
         self.page_size = int(options.get("page_size", "300"))
         self.first_page = int(options.get("first_page", "0"))
-        self.max_pages = int(options.get("max_pages", "720"))
+        self.max_pages = int(options["max_pages"])
         self.per_partition = max(1, int(options.get("pages_per_partition", "8")))
         self.timeout = float(options.get("timeout", "30"))
         self.retries = int(options.get("retries", "3"))
@@ -74,6 +89,8 @@ class PagedApiReader(DataSourceReader):
             if body is None and self.on_error == "fail":
                 raise RuntimeError(f"fetching page {page} of {self.source} failed with status {status}")
             yield (self.source, page, dt.datetime.now(dt.timezone.utc), status, body)
+            if has_ended(body):
+                break
 
 
 class PagedApiStreamReader(DataSourceStreamReader):
@@ -120,7 +137,7 @@ class PagedApiDataSource(DataSource):
         return PagedApiStreamReader(self.options)
 
 
-def read_pages(spark: SparkSession, source: str, url: str, page_size: int = 300, max_pages: int = 720,
+def read_pages(spark: SparkSession, source: str, url: str, max_pages: int, page_size: int = 300,
                first_page: int = 0, pages_per_partition: int = 8, timeout: float = 30, retries: int = 3,
                on_error: str = "skip") -> DataFrame:
     """Fetch ``max_pages`` pages of one provider, spread over the executors."""
@@ -133,7 +150,7 @@ def read_pages(spark: SparkSession, source: str, url: str, page_size: int = 300,
             .load())
 
 
-def stream_pages(spark: SparkSession, source: str, url: str, page_size: int = 300, max_pages: int = 720,
+def stream_pages(spark: SparkSession, source: str, url: str, max_pages: int, page_size: int = 300,
                  pages_per_partition: int = 8, retries: int = 3, on_error: str = "skip") -> DataFrame:
     """The same pages as a stream whose offset is the next page; land it with
     a checkpointed file sink so a restart continues where it stopped."""

@@ -16,58 +16,62 @@ def decode(value: bytes | None) -> str | None:
     return None if value is None else bytes(value).decode("utf-8", errors="replace")
 
 
-def load_one(text: str | None):
+class Members(list):
+    """An object as its (key, value) pairs, in the order of the text."""
+
+
+class Number(str):
+    """A number as the text writes it."""
+
+
+_INVALID = object()
+
+
+def load_one(text: str | None, **options):
     """The single JSON value of ``text`` (strict JSON plus NaN/Infinity), or
     a marker object when it is not exactly one JSON text."""
     if text is None:
         return _INVALID
     try:
-        return json.loads(text)
+        return json.loads(text, **options)
     except ValueError:
         return _INVALID
 
 
-_INVALID = object()
+def json_text(v) -> str:
+    if isinstance(v, Members):
+        return "{" + ",".join(f"{json_text(k)}:{json_text(x)}" for k, x in v) + "}"
+    if isinstance(v, list):
+        return "[" + ",".join(map(json_text, v)) + "]"
+    return v if isinstance(v, Number) else json.dumps(v, ensure_ascii=False)
 
 
 def _text(v) -> str | None:
-    if v is None:
-        return None
-    if isinstance(v, bool):
-        return "true" if v else "false"
-    if isinstance(v, (int, float)):
-        return str(v)
-    if isinstance(v, str):
+    if v is None or isinstance(v, str):
         return v
-    return json.dumps(v, separators=(",", ":"), ensure_ascii=False)
+    return str(v) if isinstance(v, float) else json_text(v)
 
 
 def clean(v) -> str | None:
-    t = _text(v)
-    if t is None:
-        return None
-    t = t.strip().lower()
-    return None if t in NULL_WORDS else t
+    text = (_text(v) or "").strip().lower()
+    return text if text not in NULL_WORDS else None
 
 
-def _pick(obj: dict, aliases) -> str | None:
-    low = {}
-    for k, v in obj.items():
-        low[k.lower()] = v
-    for a in aliases:
-        c = clean(low.get(a))
-        if c is not None:
-            return c
-    return None
+def field(members: Members, aliases) -> str | None:
+    """The value of the best alias that has one. The pair that stands last
+    decides what a key means, whatever the case of its letters."""
+    deciding = dict((aliases.index(key.lower()), clean(value)) for key, value in members if key.lower() in aliases)
+    return next((value for _, value in sorted(deciding.items()) if value is not None), None)
 
 
 def tolerant(value: bytes | None) -> tuple[str | None, str | None]:
-    obj = load_one(decode(value))
-    if not isinstance(obj, dict):
+    top = load_one(decode(value), object_pairs_hook=Members, parse_float=Number, parse_int=Number)
+    if not isinstance(top, Members):
         return None, None
-    inner = obj.get("data") if isinstance(obj.get("data"), dict) else {}
-    return (_pick(obj, KINGDOM_ALIASES) or _pick(inner, KINGDOM_ALIASES),
-            _pick(obj, NAME_ALIASES) or _pick(inner, NAME_ALIASES))
+    wrapped = [v for k, v in top if k == "data"][-1:]
+    levels = [top, *(v for v in wrapped if isinstance(v, Members))]
+    return tuple(next(filter(None, (field(level, aliases) for level in levels)), None)
+                 for aliases in (KINGDOM_ALIASES, NAME_ALIASES))
 
 
 def json_kind(text: str | None) -> str | None:
@@ -103,7 +107,7 @@ def _strict_text(v):
         return '"NaN"'
     if isinstance(v, float) and v in (float("inf"), float("-inf")):
         return '"Infinity"' if v > 0 else '"-Infinity"'
-    return _text(v)
+    return json.dumps(v, separators=(",", ":"), ensure_ascii=False) if isinstance(v, (list, dict, bool)) else str(v)
 
 
 def strict(value: bytes | None):

@@ -197,3 +197,27 @@ def test_tolerant_cases_without_partial_results(spark):
         spark.conf.unset("spark.sql.json.enablePartialResults")
     for i, (payload, _, want_tolerant) in enumerate(CASES):
         assert tolerant[i] == (want_tolerant or (None, None)), payload
+
+
+def test_numbers_stay_as_written(spark):
+    """Numbers in values, nested values and the wrapper object, among texts that only look like numbers."""
+    numbers = ["0.0005", "12.340", "1e16", "123456789.12345678901", "-0.50", "-7", "1E-7"]
+    rows = [(0, i, f'{{"kingdom": {n}, "remarks": "1.50 \\" 2.0", "x": -Infinity, "data": {{"species": {n}}}}}'.encode())
+            for i, n in enumerate(numbers)]
+    rows += [(1, i, f'{{"kingdom": [{n}, "{n}"]}}'.encode()) for i, n in enumerate(numbers)]
+    rows += [(2, 0, b'{"kingdom": 01}'), (2, 1, b'{"kingdom": 1.}'), (2, 2, b'{"kingdom": 1-2}')]
+    messages = spark.createDataFrame([("gbif", *r) for r in rows], "topic string, partition int, offset bigint, value binary") \
+        .withColumn("timestamp", F.current_timestamp())
+    got = {(r["partition"], r["offset"]): (r["kingdom"], r["scientific_name"]) for r in
+           extract_tolerant(decode_messages(messages, keep=["partition", "offset"])).collect()}
+    for i, n in enumerate(numbers):
+        assert got[0, i] == (n.lower(), n.lower()) and got[1, i] == (f'[{n},"{n}"]'.lower(), None)
+    assert all(got[2, i] == (None, None) for i in range(3))
+
+
+def test_repeated_keys_count_once_per_message(spark):
+    value = b'{"k": null, "k": 1, "k": null, "n": null, "n": null, "data": {"d": 1, "d": 2}}'
+    messages = spark.createDataFrame([("gbif", 0, 0, value)], "topic string, partition int, offset bigint, value binary") \
+        .withColumn("timestamp", F.current_timestamp())
+    got = {(r["level"], r["key_name"]): (r["messages"], r["filled"]) for r in msg.payload_key_census(messages).collect()}
+    assert got == {("top", "k"): (1, 1), ("top", "n"): (1, 0), ("top", "data"): (1, 1), ("data", "d"): (1, 1)}

@@ -46,3 +46,12 @@ def test_small_blocks_change_nothing(spark, data_dir):
         for block in (1, 7, 50):
             assert sorted(map(tuple, landed.missing_windows(occ, windows_per_block=block).collect())) == gaps
         assert landed.missing_windows(occ).where(F.col("window_start") >= F.col("window_end")).count() == 0
+
+
+def test_missing_windows_over_a_very_long_gap(spark):
+    """One wrong timestamp, centuries before the others, gives its whole gap."""
+    rows = spark.sql("select 'gbif' source, timestamp(t) timestamp, '' kingdom, '' scientific_name from values "
+                     "('1826-01-01 00:00:00'), ('2026-01-01 00:00:00'), ('2026-01-01 00:06:00') as x(t)")
+    gaps = landed.missing_windows(rows)
+    between = spark.sql("select (unix_seconds(timestamp'2026-01-01') - unix_seconds(timestamp'1826-01-01')) div 120").first()[0]
+    assert gaps.count() == between - 1 + 2

@@ -56,3 +56,23 @@ def test_streamed_pages_resume_after_restart(spark, scratch):
     assert sorted(r["page"] for r in spark.read.parquet(out).collect()) == [0, 1, 2]
     run(5)  # restarted with a longer crawl: continues after page 2
     assert sorted(r["page"] for r in spark.read.parquet(out).collect()) == [0, 1, 2, 3, 4]
+
+
+def test_long_crawls_end_of_data_and_broken_responses(spark, scratch, monkeypatch):
+    """More than 720 made-up pages; partitions behind the last page stop after one request; a cut-off response is a failure."""
+    import http.client
+    import urllib.request
+
+    from biotally.sources import paged_api
+
+    for page in range(800):
+        with open(os.path.join(scratch, f"page-{page}.json"), "w") as fh:
+            json.dump({"results": [{"id": page}] if page < 770 else []}, fh)
+    rows = read_pages(spark, "gbif", f"file://{scratch}/page-{{page}}.json", 800, pages_per_partition=10, retries=0).collect()
+    assert sorted(r["page"] for r in rows) == [*range(771), 780, 790]
+
+    def cut_off(url, timeout):
+        raise http.client.IncompleteRead(b"")
+
+    monkeypatch.setattr(urllib.request, "urlopen", cut_off)
+    assert paged_api.fetch("http://a.example/", 1, 1, 0) == (0, None)
