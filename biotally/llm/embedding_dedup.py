@@ -19,7 +19,8 @@ from biotally.llm.storage import stored
 CELL = 4096  # vectors per cell that the number of centres aims at
 MAX_CENTRES = 1024
 SAMPLE = 8192  # vectors that the centres are fitted to
-BLOCK = 2048  # vectors of one cell in one block
+BLOCK = 4096  # members of a cell that are compared at once
+CHUNK = 8192  # with so many members and guests of the cell
 
 
 def unit_rows(vectors: list, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -66,29 +67,34 @@ def cells_of(rows: np.ndarray, centres: np.ndarray, least: float) -> tuple[np.nd
 
 
 def _compare(least: float):
-    """Function from one block pair to its links: ``(a, null, n)`` counts, ``(a, b, 0)`` joins what is connected."""
+    """Function from one block of a cell and one chunk of its members and guests to their links.
+
+    Gives ``(a, null, n)`` for ``n`` links of ``a``, and rows ``(a, b, 0)`` that join what is connected. Two members meet
+    twice, once as block and once as chunk, and count for the one in the block; a guest is counted as well.
+    """
     def run(table: pa.Table) -> pa.Table:
-        nodes, copies, part = (table.column(c).to_numpy() for c in ("node", "copies", "part"))
-        member = table.column("member").to_numpy(zero_copy_only=False)
-        rows = np.frombuffer(b"".join(table.column("unit_vector").to_pylist())).reshape(len(nodes), -1)
-        linked = np.zeros((len(nodes), len(nodes)), dtype=bool)
-        for at in range(0, len(nodes), 512):
-            some = slice(at, at + 512)
-            linked[some] = (rows[some] @ rows.T >= least) & (member[some, None] | member)
-            if part.min() != part.max():
-                linked[some] &= part[some, None] != part
-        np.fill_diagonal(linked, False)
-        counts = linked @ copies.astype(float)
+        node, copies = (table.column(c).to_numpy() for c in ("node", "copies"))
+        role = table.column("role").to_numpy()
+        rows = np.frombuffer(b"".join(table.column("unit_vector").to_pylist())).reshape(len(node), -1)
+        block, chunk = np.flatnonzero(role == 0), np.flatnonzero(role > 0)
+        linked = np.zeros((len(block), len(chunk)), dtype=bool)
+        for at in range(0, len(block), 256):
+            some = block[at:at + 256]
+            linked[at:at + 256] = (rows[some] @ rows[chunk].T >= least) & (node[some, None] != node[chunk])
+        guests = role[chunk] == 2
+        counts = np.concatenate([linked @ copies[chunk].astype(float), (copies[block].astype(float) @ linked) * guests])
+        nodes = np.concatenate([node[block], node[chunk]])
         out = [(int(nodes[i]), None, int(counts[i])) for i in np.flatnonzero(counts)]
-        seen = ~linked.any(axis=1)
-        for root in np.argsort(nodes, kind="stable"):
-            front = [] if seen[root] else [root]
-            seen[root] = True
+        fresh = np.ones(len(chunk), dtype=bool), np.ones(len(block), dtype=bool)
+        for first in np.flatnonzero(linked.any(axis=1)):
+            front = [(0, first)] if fresh[1][first] else []
+            fresh[1][first] = False
             while front:
-                new = np.flatnonzero(linked[front.pop()] & ~seen)
-                seen[new] = True
-                front.extend(new)
-                out.extend((int(nodes[root]), int(nodes[i]), 0) for i in new)
+                side, at = front.pop()
+                new = np.flatnonzero((linked[:, at] if side else linked[at]) & fresh[side])
+                fresh[side][new] = False
+                front.extend((1 - side, i) for i in new)
+                out.extend((int(node[block[first]]), int(node[(block if side else chunk)[i]]), 0) for i in new)
         return pa.table([pa.array(c, pa.int64()) for c in (zip(*out) if out else ((), (), ()))], ["a", "b", "n"])
 
     return run
@@ -112,35 +118,41 @@ def near_duplicates(embeddings: DataFrame, least: float = 0.9) -> DataFrame:
     rows = rows[valid] if valid.any() else np.zeros((1, width))
     centres = spherical_kmeans(rows, min(len(rows), MAX_CENTRES, 1 + total // CELL)) if valid.any() else rows
 
-    def placed(parts: dict[int, int] | None):
-        """Rows by cell; with ``parts`` per cell, once for each pair of parts that the row takes part in."""
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                rows, valid = unit_rows(batch.column(0).to_pylist(), width)
-                own, guests = cells_of(rows, centres, least)
-                guests[np.arange(len(own)), own] = True
-                row, cell = np.nonzero(guests & valid[:, None])
-                node, copies = (batch.column(i).to_numpy() for i in (1, 2))
-                if parts is None:
-                    yield pa.record_batch([pa.array(cell, pa.int64())], ["cell"])
-                    continue
-                split = np.array([parts[c] for c in cell], dtype=np.int64)
-                again = np.repeat(np.arange(len(row)), split)
-                other = np.concatenate([np.arange(n) for n in split]) if len(split) else split
-                part = (node[row] * 0x9E3779B1 >> 7)[again] % split[again]
-                row, cell = row[again], cell[again]
-                yield pa.record_batch(
-                    [pa.array(cell, pa.int64()), pa.array(np.minimum(part, other)), pa.array(np.maximum(part, other)), pa.array(part),
-                     pa.array(node[row]), pa.array(copies[row]), pa.array(own[row] == cell),
-                     pa.array([rows[i].tobytes() for i in row], pa.binary())],
-                    ["cell", "first", "second", "part", "node", "copies", "member", "unit_vector"])
-        return run
-
-    sizes = nodes.select("embedding", "node", "copies").mapInArrow(placed(None), "cell long").groupBy("cell").count().collect()
-    parts = {r["cell"]: -(-r["count"] // BLOCK) for r in sizes}
-    dealt = nodes.select("embedding", "node", "copies").mapInArrow(
-        placed(parts), "cell long, first long, second long, part long, node long, copies long, member boolean, unit_vector binary")
-    found = stored(dealt.groupBy("cell", "first", "second").applyInArrow(_compare(least), "a long, b long, n long"), "vector-links")
+    def visits(vectors: list) -> tuple[np.ndarray, ...]:
+        """Unit vectors, and the row, cell and role of each visit: 1 for a member, 2 for a guest."""
+        rows, valid = unit_rows(vectors, width)
+        own, guests = cells_of(rows, centres, least)
+        guests[np.arange(len(own)), own] = True
+        row, cell = np.nonzero(guests & valid[:, None])
+        return rows, row, cell, np.where(own[row] == cell, 1, 2)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            _, _, cell, role = visits(batch.column(0).to_pylist())
+            yield pa.record_batch([pa.array(cell, pa.int64()), pa.array(role, pa.int64())], ["cell", "role"])
+
+    columns = nodes.select("embedding", "node", "copies")
+    sizes = np.zeros((len(centres), 3), dtype=np.int64)
+    for r in columns.mapInArrow(count, "cell long, role long").groupBy("cell", "role").count().collect():
+        sizes[r["cell"], r["role"]] = r["count"]
+    blocks, chunks = -(-sizes[:, 1] // BLOCK), -(-sizes.sum(axis=1) // CHUNK)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Each member goes to its block once per chunk, each member and guest to its chunk once per block."""
+        for batch in (whole.slice(at, 256) for whole in batches for at in range(0, len(whole), 256)):
+            rows, row, cell, role = visits(batch.column(0).to_pylist())
+            node, copies = (batch.column(i).to_numpy()[row] for i in (1, 2))
+            place = (node ^ node >> 15) * 0x9E3779B1 >> 12 & 0xFFFFFF
+            dealt = [(c, p % blocks[c], k, 0, n, m, r) for c, p, q, n, m, r in zip(cell, place, role, node, copies, row) if q == 1
+                     for k in range(chunks[c])]
+            dealt += [(c, k, p % chunks[c], q, n, m, r) for c, p, q, n, m, r in zip(cell, place, role, node, copies, row)
+                      for k in range(blocks[c])]
+            numbers = np.array(dealt, dtype=np.int64).reshape(-1, 7)
+            yield pa.record_batch([*(pa.array(numbers[:, i]) for i in range(6)), pa.array([rows[r].tobytes() for r in numbers[:, 6]], pa.binary())],
+                                  ["cell", "block", "chunk", "role", "node", "copies", "unit_vector"])
+
+    dealt = columns.mapInArrow(deal, "cell long, block long, chunk long, role long, node long, copies long, unit_vector binary")
+    found = stored(dealt.groupBy("cell", "block", "chunk").applyInArrow(_compare(least), "a long, b long, n long"), "vector-links")
     groups = connected_components(found.where("b is not null").select("a", "b"))
     counts = found.where("b is null").groupBy(F.col("a").alias("node")).agg(F.sum("n").alias("near"))
     directed = F.exists("embedding", lambda x: x != 0) & ~F.exists(

@@ -33,6 +33,7 @@ def slow(vectors, least=0.9):
 def test_links_and_groups_match_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "CELL", 60)
     monkeypatch.setattr(embedding_dedup, "BLOCK", 50)
+    monkeypatch.setattr(embedding_dedup, "CHUNK", 70)
     vectors = {3 * i + 2: row.tolist() for i, row in enumerate(made_up(420))}
     vectors |= {1: None, 4: [0.0] * 16, 7: [1.0, None] * 8, 10: [float("nan")] * 16, 13: [float("inf")] + [0.0] * 15, 16: []}
     frame = spark.createDataFrame([(i, v, "x") for i, v in vectors.items()], "vec_id long, embedding array<double>, node string")
