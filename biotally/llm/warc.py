@@ -22,6 +22,7 @@ from biotally.llm.storage import stored
 MAGIC = b"\x1f\x8b\x08"
 FILE_BYTES = 1 << 30  # an archive file is closed at this size
 RANGE_BYTES = 64 << 20  # read by one task
+MAX_TASKS = 20_000  # each reads several ranges if there are more
 CHUNK = 1 << 18
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
@@ -192,4 +193,5 @@ def read_archives(spark: SparkSession, archives: DataFrame, range_bytes: int = R
                             rows, size = [], 0
                 yield pack(rows)
 
-    return ranges.repartition("path", "start").mapInArrow(read, RECORD)
+    # A range is a small row: without a number of tasks Spark would read all of them in one.
+    return ranges.repartition(min(MAX_TASKS, max(1, ranges.count()))).mapInArrow(read, RECORD)
