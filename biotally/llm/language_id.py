@@ -59,15 +59,19 @@ def trigrams(word: str) -> list[str]:
 
 
 def fit(docs: DataFrame, max_per_language: int = 2000, max_trigrams: int = 20_000) -> TrigramModel:
-    """Trigram likelihoods from texts with a known ``lang``: at most ``max_per_language`` each, chosen by a hash."""
+    """Trigram likelihoods from texts with a known ``lang``: at most ``max_per_language`` each, chosen by a hash.
+
+    Copies of a text count once.
+    """
     known = docs.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("place"))
     languages = sorted(r["lang"] for r in known.select("lang").distinct().collect())
-    sample = None
-    for language in languages:
-        some = known.where(F.col("lang") == language).orderBy("place").limit(max_per_language)
-        sample = some if sample is None else sample.union(some)
-    if sample is None:
+    if not languages:
         return TrigramModel()
+    places = None  # only hashes are sorted, not texts
+    for language in languages:
+        some = known.where(F.col("lang") == language).select("lang", "place").distinct().orderBy("place").limit(max_per_language)
+        places = some if places is None else places.union(some)
+    sample = known.join(F.broadcast(places), ["lang", "place"]).groupBy("lang", "place").agg(F.first("text").alias("text"))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
