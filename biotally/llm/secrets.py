@@ -26,9 +26,10 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
 # bits per character, that a window of 20 of them must reach. 20 characters can have 4.32 bits at most.
 CLASSES = ((re.compile(r"[0-9]+"), 3.1), (re.compile(r"[0-9A-Fa-f]+"), 3.2), (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9))
 # Identifiers and text that only look random: UUIDs, words joined by signs, words in one case, numbers with separators.
-ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"[A-Za-z]?[a-z]*([_/=-]+[A-Za-z]?[a-z]*)*", r"[A-Z]+([_/=-]+[A-Z]*)*",
-           r"[0-9]+([_/=-]+[0-9]*)+", r"(.)\1*")
-BITS = [0.0, *(n * log2(n) for n in range(1, WINDOW + 1))]
+# Every string matches in one way only, so that a mismatch is found in one pass.
+ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"[A-Z]?[a-z]*([_/=-][A-Z]?[a-z]*)*", r"[A-Z]+([_/=-][A-Z]*)*",
+           r"[0-9]+([_/=-][0-9]*)+", r"(.)\1*")
+BITS = [0.0, *(n * log2(n) for n in range(1, WINDOW + 2))]  # a window holds one more character for a moment
 
 
 def random_part(text: str, least: float) -> tuple[int, int] | None:

@@ -80,8 +80,8 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     kept = stored(long_enough.groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("page_id").alias("n"))
                   .where("n > 1").drop("n"), "repeated-payloads")
     revisits = stored(long_enough.join(kept, "digest").where("page_id < refers_to")
-                      .select(F.col("page_id").alias("revisit_id"), "refers_to").distinct(), "revisits")
-    marked = read.join(revisits, F.col("page_id") == F.col("revisit_id"), "left").select("page_id", "url", "payload", "digest", "refers_to")
+                      .distinct(), "revisits")
+    marked = read.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "payload", "digest", "refers_to")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out, path, length = None, "", 0

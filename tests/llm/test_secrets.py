@@ -49,3 +49,8 @@ def test_random_strings_are_found_and_allowed_ones_are_not(spark):
     want = [(1, [key]), (1, [key]), (2, []), (3, []), (4, []), (None, [("assign", 0, 34)]), (6, [("entropy", 1_000_000, 1_000_025)])]
     assert got == sorted(want, key=str)
     assert scan(docs.limit(0)).count() == 0 and [bits for _, bits in CLASSES] == sorted(bits for _, bits in CLASSES)
+
+
+def test_near_misses_of_the_allow_list_take_one_pass():
+    for text in ("-" * 5000 + "9", "-".join(["ab"] * 5000) + "-9", "1" + "-" * 5000 + "x", "A" + "=" * 5000 + "x"):
+        assert find_secrets(text, ALLOW) == []

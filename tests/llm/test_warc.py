@@ -13,7 +13,8 @@ from biotally.llm.warc import MemberReader, parse_record, read_archives, record,
 def test_round_trip_of_odd_rows(spark, scratch):
     rng = random.Random(1)
     rows = [(i, f"http://a.example/{i}", rng.choice([None, "", "same", "é" * i, f"page {i} " * 40])) for i in range(200)]
-    rows += [(500, None, "x" * 3_000_000), (None, "http://b.example/\r\n", "same"), (7, "http://a.example/7", rows[7][2])]
+    rows += [(500, None, "x" * 3_000_000), (None, "http://b.example/\r\n", "same"), (7, "http://a.example/7", rows[7][2]),
+             (7, "http://a.example/7", "another text of a repeated id"), (3, "http://a.example/3", "same")]
     pages = spark.createDataFrame([(*r, "z") for r in rows], "page_id long, url string, html string, digest string")
     archives = write_archives(pages, scratch)
     largest = {}
