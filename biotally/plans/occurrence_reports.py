@@ -19,7 +19,8 @@ from biotally.operators import aggregate as agg
 from biotally.operators import landed
 from biotally.operators.windows import label_windows
 from biotally.session import use_utc, work_dir
-from biotally.sinks.files import replace_table, write_per_source, write_report
+from biotally.sinks.files import stored, write_per_source, write_report
+from biotally.sinks.landed_table import LANDED, backfill, landing_time, read_landed
 from biotally.sources.tables import read_occurrences, read_table, table_path
 
 
@@ -87,7 +88,7 @@ def per_source_summary(spark: SparkSession, root: str, out: str | None = None,
     and one headed CSV per provider (header only when it has no rows).
     Fails when the occurrence table is missing.
     """
-    labeled = labeled_summary(agg.per_source_summary(occurrences(spark, root))).cache()
+    labeled = stored(labeled_summary(agg.per_source_summary(occurrences(spark, root))), "window-report")
     publish_summary(labeled, out or work_dir(spark, "per_source_summary"), sources)
     return labeled.orderBy(*SUMMARY_ORDER).drop("_window_time")
 
@@ -97,7 +98,7 @@ def per_source_counts_report(spark: SparkSession, root: str, out: str | None = N
     """Dated per-provider report: kingdom counts and exact distinct names per
     window and source, ordered by window, then source. Writes one headed CSV
     and one header-less CSV per provider in the same order."""
-    labeled = labeled_summary(agg.per_source_counts(occurrences(spark, root)), config.DATED_LABEL).cache()
+    labeled = stored(labeled_summary(agg.per_source_counts(occurrences(spark, root)), config.DATED_LABEL), "window-report")
     publish_summary(labeled, out or work_dir(spark, "per_source_counts"), sources, header_per_source=False)
     return labeled.orderBy(*SUMMARY_ORDER).drop("_window_time")
 
@@ -115,7 +116,7 @@ def window_reports_v1(spark: SparkSession, root: str, out: str | None = None) ->
     ``(report, window_start, window_end, source, measure, value)``.
     """
     out = out or work_dir(spark, "window_reports")
-    base = agg.window_source_sketches(occurrences(spark, root)).cache()
+    base = stored(agg.window_source_sketches(occurrences(spark, root)), "window-report")
     sources = label_windows(base.select("window_start", "window_end", "source", "record_count"))
     kingdoms = label_windows(base.groupBy("window_start", "window_end").agg(
         *[F.sum(c).cast("bigint").alias(c) for c in ("plant_count", "animal_count", "fungi_count")]))
@@ -142,7 +143,7 @@ def split_summary_by_source(spark: SparkSession, root: str, out: str | None = No
     registry = read_table(spark, root, "source_registry")
     active = [r[0] for r in registry.where(F.col("active")).select("source").collect()]  # registry: small, bounded
     labeled = labeled_summary(agg.per_source_summary(occurrences(spark, root)))
-    labeled = labeled.where(F.col("source").isin(active)).cache()
+    labeled = stored(labeled.where(F.col("source").isin(active)), "window-report")
     write_per_source(labeled, out or work_dir(spark, "split_summary"), active, order_by=SUMMARY_ORDER,
                      drop=["_window_time"])
     numbered = number_in_label_order(labeled)
@@ -203,15 +204,18 @@ def landed_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
 
 def renormalize_landed(spark: SparkSession, root: str) -> DataFrame:
-    """The landed table re-cleaned with the current rule (see
-    :func:`renormalize_table` for the job that replaces the table)."""
-    return landed.renormalize(occurrences(spark, root))
-
-
-def renormalize_table(spark: SparkSession, path: str) -> str:
-    """Backfill: re-clean the landed occurrence table at ``path`` and replace
-    its content in one switch; returns where the old content was kept."""
-    return replace_table(landed.renormalize(read_occurrences(spark, path)), path)
+    """Backfill a copy of the landed table with the current cleaning rule and
+    return what its readers see afterwards; the given table stays as it is."""
+    copy = work_dir(spark, "renormalize_landed") + "/occurrences"
+    occurrences(spark, root).withColumn(LANDED, landing_time()).write.partitionBy(LANDED).parquet(copy)
+    renormalize_table(spark, copy)
+    return read_landed(spark, copy)
+
+
+def renormalize_table(spark: SparkSession, path: str) -> int:
+    """Backfill: re-clean the table that the ingest lands at ``path``, which
+    may go on meanwhile; returns the number of the table's new version."""
+    return backfill(spark, path, landed.renormalize)
 
 
 def first_seen_species(spark: SparkSession, root: str) -> DataFrame:

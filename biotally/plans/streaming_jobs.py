@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from biotally.operators.aggregate import kingdom_measures
 from biotally.session import use_utc, work_dir
-from biotally.sources.tables import OCCURRENCE_SCHEMA, read_stream, table_path
+from biotally.sources.tables import MAX_FILES, OCCURRENCE_SCHEMA, read_stream, table_path
 from biotally.streaming.window_state import KeyedResult, SummaryStore, maintain_counts, maintain_summary
 
 
-def run_summary(spark: SparkSession, occurrences_path: str, out: str, max_files_per_trigger: int | None = None,
+def run_summary(spark: SparkSession, occurrences_path: str, out: str, max_files_per_trigger: int = MAX_FILES,
                 processing_time: str | None = None) -> SummaryStore:
     """Maintain the per-source window summary of the occurrence table at
     ``occurrences_path`` in ``out``; returns the store. Restarting on the
@@ -77,7 +77,7 @@ def streaming_kingdom_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_messages_to_summary(spark: SparkSession, messages_path: str, out: str,
-                            max_files_per_trigger: int | None = None) -> SummaryStore:
+                            max_files_per_trigger: int = MAX_FILES) -> SummaryStore:
     """Two chained continuous queries: the tolerant ingest lands messages in
     ``out/ingest/occurrences`` (a checkpointed file sink), and the summary
     query streams that landed table, through its commit log, into the store

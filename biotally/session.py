@@ -72,6 +72,18 @@ def _fs_path(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, sorted, on any Hadoop file system."""
+    fs, hpath = _fs_path(spark, pattern)
+    return sorted(status.getPath().toString() for status in fs.globStatus(hpath) or [])
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file in one step; fails if it exists."""
+    fs, hpath = _fs_path(spark, path)
+    fs.create(hpath, False).close()
+
+
 def read_small_text(spark: SparkSession, path: str) -> str | None:
     """The content of a small UTF-8 marker file, or None when it is absent."""
     fs, hpath = _fs_path(spark, path)

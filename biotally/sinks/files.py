@@ -12,6 +12,19 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from biotally.session import work_dir
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as Parquet to a new folder below ``spark.checkpoint.dir`` and read back.
+
+    The result survives lost executors, holds no cache and has no lineage
+    beyond its files. Rows and column types are unchanged.
+    """
+    path = work_dir(df.sparkSession, name) + "/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
 
 def write_report(df: DataFrame, path: str, order_by: Sequence[Column | str] = (), header: bool = True,
                  drop: Sequence[str] = ()) -> None:
@@ -59,29 +72,3 @@ def publish_records(records: DataFrame, record_col: str = "record", topic_col: s
         messages.write.mode("append").partitionBy("topic").parquet(path)
     else:
         raise ValueError("give bootstrap_servers or path")
-
-
-def replace_table(df: DataFrame, path: str) -> str:
-    """Replace the Parquet table at ``path`` with ``df`` in one switch.
-
-    The new rows are first written completely (and committed by Spark) to a
-    sibling folder; then the old folder is renamed aside and the new one
-    renamed into place, so a reader listing ``path`` sees all old files or all
-    new ones, never a mix. The old content is kept beside the table, under the
-    returned path, for the owner to remove.
-    """
-    import uuid
-
-    spark = df.sparkSession
-    tag = uuid.uuid4().hex[:12]
-    staged, aside = f"{path.rstrip('/')}.new-{tag}", f"{path.rstrip('/')}.old-{tag}"
-    df.write.mode("errorifexists").parquet(staged)
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(path)
-    fs = target.getFileSystem(conf)
-    if fs.exists(target) and not fs.rename(target, jvm.org.apache.hadoop.fs.Path(aside)):
-        raise OSError(f"could not move {path} aside")
-    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), target):
-        raise OSError(f"could not move the new rows into {path}")
-    return aside

@@ -23,6 +23,7 @@ CPU_SAMPLE_SCHEMA = "host string, timestamp timestamp, ticks array<bigint>"
 REPORT_FILE_SCHEMA = "path string, modification_time timestamp, length bigint, content binary"
 REGISTRY_SCHEMA = ("source string, topic string, records_key string, page_size int, max_pages int, "
                    "restarts_at_end boolean, active boolean, added_at timestamp")
+MAX_FILES = 1000  # in a micro-batch of a file stream
 
 
 def table_path(root: str, name: str) -> str:
@@ -40,31 +41,24 @@ def read_occurrences(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("source", "timestamp", "kingdom", "scientific_name")
 
 
-def read_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int | None = None,
-                spread: bool = False) -> DataFrame:
+def read_stream(spark: SparkSession, path: str, schema: str, max_files_per_trigger: int = MAX_FILES) -> DataFrame:
     """A Parquet table folder (or one Parquet file) as a file stream.
 
     New files are picked up as they land; ``max_files_per_trigger`` bounds a
-    micro-batch. A single file is streamed through its folder and a glob
-    filter on its name; with ``spread`` (for CPU-heavy parsing) its rows are
-    spread over the cores, since one file gives a micro-batch as few tasks as
-    it has row groups.
+    micro-batch. Spark streams folders only, so a single file is streamed as
+    the one file of that name in its folder.
     """
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(max_files_per_trigger))
     local = path[len("file:"):] if path.startswith("file:") else path
     if "://" not in local and os.path.isfile(local):
-        stream = reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(path) or ".")
-        return stream.repartition(spark.sparkContext.defaultParallelism) if spread else stream
+        return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(path) or ".")
     return reader.parquet(path)
 
 
 def read_messages(spark: SparkSession, topics: Iterable[str] = config.PROVIDERS, *, path: str | None = None,
                   bootstrap_servers: str | None = None, starting_offsets: str = "latest",
-                  stream: bool = True, max_files_per_trigger: int | None = None,
-                  min_partitions: int | None = None, max_offsets_per_trigger: int | None = None,
-                  spread: bool = False) -> DataFrame:
+                  stream: bool = True, max_files_per_trigger: int = MAX_FILES,
+                  min_partitions: int | None = None, max_offsets_per_trigger: int | None = None) -> DataFrame:
     """The provider topics as one message stream (or batch).
 
     With ``bootstrap_servers`` this subscribes to the topics on the message
@@ -88,7 +82,7 @@ def read_messages(spark: SparkSession, topics: Iterable[str] = config.PROVIDERS,
             reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
         df = reader.load()
     elif path:
-        df = (read_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger, spread) if stream
+        df = (read_stream(spark, path, MESSAGE_SCHEMA, max_files_per_trigger) if stream
               else spark.read.parquet(path))
     else:
         raise ValueError("give bootstrap_servers or path")

@@ -4,21 +4,16 @@ Late records are never dropped: a record counts in its window however late it
 arrives, so no watermark is used.
 
 * Plain counts use Structured Streaming's own stateful aggregation (state
-  store, ``update`` output mode); each micro-batch's changed rows replace
-  their keys in a stored result table.
-* Exact distinct counts are not supported by streaming aggregation. For
-  them each micro-batch is merged into a stored summary with
-  ``foreachBatch``: the batch is pre-aggregated per (window, source) and its
-  distinct names per (window, source, name) before it meets the stored
-  tables, and only the windows the batch touches are rewritten.
-
-Stored tables are Parquet, partitioned by a block of consecutive windows
-(``part = window number div windows_per_part``; an hour by default), and
-are replaced partition by partition (dynamic partition overwrite): a batch
-rewrites only the blocks holding windows it touches, and rows of its other
-windows are copied unchanged. A stored summary row remembers the last
-micro-batch merged into it, so a micro-batch replayed after a failure is
-merged at most once per window.
+  store, ``update`` output mode).
+* Exact distinct counts are not supported by streaming aggregation. For them
+  each micro-batch is reduced to one row per window, source and name, which is
+  stored; the summary rows of the windows it touches are then counted anew from
+  the stored rows of these windows.
+
+Stored tables only grow: a micro-batch adds files of its own and leaves all
+others alone, and readers take each key's row from the newest batch. A batch
+that is repeated after a failure adds equal rows, which count once. So a stop at
+any point loses nothing and repeats nothing.
 """
 
 from __future__ import annotations
@@ -32,137 +27,101 @@ from pyspark.sql.streaming import StreamingQuery
 from biotally import config
 from biotally.operators.aggregate import kingdom_measures
 from biotally.operators.windows import window_bounds, window_id, window_start_of
-from biotally.session import path_exists, read_small_text, write_small_text
+from biotally.session import matching_paths, path_exists, read_small_text, write_small_text
 
 
-def _read_partitions(spark: SparkSession, root: str, column: str, values: Sequence[int], schema: str) -> DataFrame:
-    """Rows of the listed partitions of a table partitioned by ``column``;
-    only those folders are listed."""
-    paths = [f"{root}/{column}={v}" for v in values]
-    paths = [p for p in paths if path_exists(spark, p)]
-    if not paths:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).option("basePath", root).parquet(*paths)
+class KeyedResult:
+    """A stored result table whose rows are replaced by key: each batch's
+    changed rows go to a folder of that batch, and the newest batch counts."""
 
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: str):
+        self.spark, self.root, self.keys, self.schema = spark, root.rstrip("/"), list(keys), schema
+
+    def upsert(self, updates: DataFrame, batch_id: int) -> None:
+        updates.write.mode("append").parquet(f"{self.root}/batch={batch_id}")
 
-def _replace_partitions(rows: DataFrame, root: str, column: str) -> None:
-    """Replace the partitions of ``root`` that ``rows`` covers (dynamic
-    partition overwrite); other partitions are untouched. Spark writes the new
-    files to a staging folder and swaps each partition in at job commit, so
-    ``rows`` may read the partitions it replaces."""
-    (rows.repartition(column)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(column).parquet(root))
+    def read(self) -> DataFrame:
+        if not path_exists(self.spark, self.root):
+            return self.spark.createDataFrame([], self.schema)
+        stored = self.spark.read.schema(f"{self.schema}, batch bigint").parquet(self.root)
+        columns = [c for c in stored.columns if c != "batch"]
+        values = F.struct(*[c for c in columns if c not in self.keys])
+        newest = stored.groupBy(*self.keys).agg(F.max_by(values, "batch").alias("newest"))
+        return newest.select(*self.keys, "newest.*").select(*columns)
 
 
 class SummaryStore:
     """A stored per-(window, source) summary with exact distinct names,
     merged one batch of landed rows at a time.
 
-    Layout under ``root``: ``summary/part=<n>`` (one row per window and
-    source, with ``last_batch``) and ``names/part=<n>`` (distinct names per
-    window and source), ``wid`` being the epoch window number and ``part``
-    its block.
+    Layout under ``root``: ``names/day=<n>/batch=<id>`` has a row per window,
+    source and name of a batch, with its counts; ``summary`` is a
+    :class:`KeyedResult` with a row per window and source. ``wid`` is the epoch
+    window number and ``day`` the epoch day in which the window begins.
     """
 
-    NAMES_SCHEMA = "source string, scientific_name string, wid bigint, part bigint"
-    SUMMARY_SCHEMA = ("source string, plant_records bigint, animal_records bigint, fungi_records bigint, "
-                      "unique_species bigint, total_records bigint, last_batch bigint, wid bigint, part bigint")
+    MEASURES = ("plant_records", "animal_records", "fungi_records", "total_records")
+    NAMES_SCHEMA = ("wid bigint, source string, scientific_name string, plant_records bigint, animal_records bigint, "
+                    "fungi_records bigint, total_records bigint, day bigint, batch bigint")
+    SUMMARY_SCHEMA = ("wid bigint, source string, plant_records bigint, animal_records bigint, fungi_records bigint, "
+                      "unique_species bigint, total_records bigint")
 
-    def __init__(self, spark: SparkSession, root: str, seconds: int = config.WINDOW_SECONDS,
-                 windows_per_part: int = 30):
+    def __init__(self, spark: SparkSession, root: str, seconds: int = config.WINDOW_SECONDS):
         self.spark, self.root, self.seconds = spark, root.rstrip("/"), seconds
-        self.windows_per_part = windows_per_part
-        self.summary_root, self.names_root = f"{self.root}/summary", f"{self.root}/names"
+        self.names_root = f"{self.root}/names"
+        self.summary = KeyedResult(spark, f"{self.root}/summary", ["wid", "source"], self.SUMMARY_SCHEMA)
 
-    def _check_layout(self) -> None:
-        # A window must always land in the same block, so the window length and
-        # block size of a store never change once it holds data.
-        if getattr(self, "_layout_checked", False):
-            return
-        marker, layout = f"{self.root}/_layout", f"seconds={self.seconds} windows_per_part={self.windows_per_part}"
-        stored = read_small_text(self.spark, marker)
-        if stored is None:
-            write_small_text(self.spark, marker, layout)
-        elif stored != layout:
-            raise ValueError(f"summary store {self.root} was built with {stored}, not {layout}")
-        self._layout_checked = True
+    def _fix(self, marker: str, value: str) -> None:
+        """Keep ``value`` with the store, or refuse it if another one is kept."""
+        kept = read_small_text(self.spark, f"{self.root}/{marker}")
+        if kept is None:
+            write_small_text(self.spark, f"{self.root}/{marker}", value)
+        elif kept != value:
+            raise ValueError(f"summary store {self.root} was built with {kept}, not {value}")
+
+    def _names(self, paths: Sequence[str]) -> DataFrame:
+        return self.spark.read.schema(self.NAMES_SCHEMA).option("basePath", self.names_root).parquet(*paths)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        self._check_layout()
-        spark = self.spark
+        self._fix("_layout", f"seconds={self.seconds}")
         wid = window_id("timestamp", self.seconds)
-        rows = (batch.where(F.col("source").isNotNull() & F.col("timestamp").isNotNull())
-                .select("source", "kingdom", "scientific_name", wid.alias("wid"),
-                        F.floor(wid / F.lit(self.windows_per_part)).cast("bigint").alias("part"))).persist()
-        counts = (rows.groupBy("part", "wid", "source")
-                  .agg(*kingdom_measures(), F.count(F.lit(1)).alias("total_records"))).cache()
-        names = rows.where(F.col("scientific_name").isNotNull()).select(
-            "source", "scientific_name", "wid", "part").distinct()
-        # Blocks and windows this batch touches: bounded by the batch's time span.
-        touched = counts.select("part", "wid").distinct().collect()
-        if not touched:
-            counts.unpersist()
-            rows.unpersist()
+        names = (batch.where(F.col("source").isNotNull() & F.col("timestamp").isNotNull())
+                 .groupBy(wid.alias("wid"), "source", "scientific_name")
+                 .agg(*kingdom_measures(), F.count(F.lit(1)).alias("total_records")))
+        # Sorted by time, with a crowded window spread by name: few files per day, and none too large.
+        (names.repartitionByRange("wid", F.xxhash64("scientific_name"))
+         .withColumn("day", F.floor(F.col("wid") * self.seconds / F.lit(86400)).cast("bigint"))
+         .withColumn("batch", F.lit(batch_id).cast("bigint"))
+         .write.mode("append").partitionBy("day", "batch").parquet(self.names_root))
+        written = matching_paths(self.spark, f"{self.names_root}/day=*/batch={batch_id}")  # one folder per day
+        if not written:
             return
-        parts = sorted({r[0] for r in touched})
-        stored = _read_partitions(spark, self.summary_root, "part", parts, self.SUMMARY_SCHEMA).cache()
-        done = {r[0] for r in stored.where(F.col("last_batch") >= batch_id).select("wid").distinct().collect()}
-        todo = sorted({r[1] for r in touched} - done)
-        if not todo:
-            counts.unpersist()
-            stored.unpersist()
-            rows.unpersist()
-            return
-        todo_parts = sorted({w // self.windows_per_part for w in todo})
-        new = F.col("wid").isin(todo)
-        old_names = _read_partitions(spark, self.names_root, "part", todo_parts, self.NAMES_SCHEMA)
-        new_names = old_names.unionByName(names.where(new)).distinct().persist()
-        measures = ["plant_records", "animal_records", "fungi_records", "total_records"]
-        merged = (stored.where(F.col("part").isin(todo_parts)).select("part", "wid", "source", *measures)
-                  .unionByName(counts.where(new))
-                  .groupBy("part", "wid", "source").agg(*[F.sum(m).cast("bigint").alias(m) for m in measures]))
-        _replace_partitions(new_names, self.names_root, "part")
-        species = new_names.where(new).groupBy("wid", "source").agg(F.count(F.lit(1)).alias("unique_species"))
-        refreshed = (merged.where(new).join(species, ["wid", "source"], "left")
-                     .select("source", "plant_records", "animal_records", "fungi_records",
-                             F.coalesce("unique_species", F.lit(0)).cast("bigint").alias("unique_species"),
-                             "total_records", F.lit(batch_id).cast("bigint").alias("last_batch"), "wid", "part"))
-        # Windows of the rewritten blocks that this batch did not touch stay as stored.
-        unchanged = stored.where(F.col("part").isin(todo_parts) & ~new)
-        _replace_partitions(refreshed.unionByName(unchanged), self.summary_root, "part")
-        for cached in (counts, stored, rows, new_names):
-            cached.unpersist()
+        touched = self._names(written).select("wid").distinct()
+        seen = (self._names([path.rsplit("/", 1)[0] for path in written]).where(F.col("batch") <= batch_id)
+                .join(touched, "wid", "left_semi").repartition("wid", "source", "scientific_name"))
+        name = ["wid", "source", "scientific_name"]
+        once = seen.groupBy(*name, "batch").agg(*[F.max(m).alias(m) for m in self.MEASURES])
+        per_name = once.groupBy(*name).agg(*[F.sum(m).alias(m) for m in self.MEASURES])
+        self.summary.upsert(per_name.groupBy("wid", "source").agg(
+            *[F.sum(m).alias(m) for m in self.MEASURES], F.count("scientific_name").alias("unique_species")), batch_id)
 
     def bind(self, checkpoint: str) -> None:
         """Tie the store to one streaming checkpoint. Micro-batch numbers are
         only meaningful within one checkpoint, so feeding the store from a
         query with another checkpoint is refused rather than merged wrongly."""
-        marker = f"{self.root}/_checkpoint"
-        bound = read_small_text(self.spark, marker)
-        if bound is None:
-            write_small_text(self.spark, marker, checkpoint)
-        elif bound != checkpoint:
-            raise ValueError(f"summary store {self.root} is fed by checkpoint {bound}, not {checkpoint}")
+        self._fix("_checkpoint", checkpoint)
 
     def read(self) -> DataFrame:
         """The stored summary: ``window_start, window_end, source,
         plant_records, animal_records, fungi_records, unique_species,
         total_records``."""
-        if not path_exists(self.spark, self.summary_root):
-            stored = self.spark.createDataFrame([], self.SUMMARY_SCHEMA)
-        else:
-            stored = self.spark.read.parquet(self.summary_root)
-        return stored.select(
+        return self.summary.read().select(
             window_start_of(F.col("wid"), self.seconds).alias("window_start"),
             window_start_of(F.col("wid") + 1, self.seconds).alias("window_end"),
             "source", "plant_records", "animal_records", "fungi_records", "unique_species", "total_records")
 
 
-def maintain_summary(stream: DataFrame, store: SummaryStore, checkpoint: str, available_now: bool = False,
-                     processing_time: str | None = None) -> StreamingQuery:
-    """Merge every micro-batch of an occurrence stream into ``store``."""
-    store.bind(checkpoint)
-    writer = stream.writeStream.foreachBatch(store.merge).option("checkpointLocation", checkpoint)
+def _started(writer, available_now: bool, processing_time: str | None) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -170,30 +129,12 @@ def maintain_summary(stream: DataFrame, store: SummaryStore, checkpoint: str, av
     return writer.start()
 
 
-class KeyedResult:
-    """A stored result table whose rows are replaced by key, fed by the
-    ``update``-mode output of a streaming aggregation. Partitioned by the day
-    number of ``window_start`` so an update rewrites only the days it
-    touches."""
-
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: str):
-        self.spark, self.root, self.keys, self.schema = spark, root.rstrip("/"), list(keys), schema
-
-    def upsert(self, updates: DataFrame, batch_id: int) -> None:
-        spark = self.spark
-        updates = updates.withColumn("day", F.floor(F.unix_seconds("window_start") / F.lit(86400)).cast("bigint"))
-        days = sorted(r[0] for r in updates.select("day").distinct().collect())  # bounded by the batch's span
-        if not days:
-            return
-        stored = _read_partitions(spark, self.root, "day", days, self.schema + ", day bigint")
-        same_key = [stored[k].eqNullSafe(updates[k]) for k in self.keys]
-        kept = stored.join(updates.select(*self.keys), same_key, "left_anti")
-        _replace_partitions(kept.unionByName(updates), self.root, "day")
-
-    def read(self) -> DataFrame:
-        if not path_exists(self.spark, self.root):
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.parquet(self.root).drop("day")
+def maintain_summary(stream: DataFrame, store: SummaryStore, checkpoint: str, available_now: bool = False,
+                     processing_time: str | None = None) -> StreamingQuery:
+    """Merge every micro-batch of an occurrence stream into ``store``."""
+    store.bind(checkpoint)
+    writer = stream.writeStream.foreachBatch(store.merge).option("checkpointLocation", checkpoint)
+    return _started(writer, available_now, processing_time)
 
 
 def maintain_counts(stream: DataFrame, by: Sequence[str], measures, result: KeyedResult, checkpoint: str,
@@ -205,9 +146,4 @@ def maintain_counts(stream: DataFrame, by: Sequence[str], measures, result: Keye
     counts = grouped.select(*window_bounds(), *[c for c in grouped.columns if c != "window"])
     writer = (counts.writeStream.outputMode("update").foreachBatch(result.upsert)
               .option("checkpointLocation", checkpoint))
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
-
+    return _started(writer, available_now, processing_time)

@@ -1,5 +1,5 @@
 """Report jobs write their files: one headed CSV, per-provider files with a
-header-only file for a provider without rows, and table replacement."""
+header-only file for a provider without rows; backfills of the landed table."""
 
 import csv
 import glob
@@ -8,7 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from biotally.operators.landed import renormalize
 from biotally.plans import occurrence_reports
+from biotally.sinks.landed_table import LANDED, landing_time, read_landed
 from biotally.sources.tables import read_occurrences
 
 
@@ -46,18 +48,14 @@ def test_window_reports_written(spark, data_dir, scratch):
     assert len(_csv(os.path.join(scratch, "species_counts"))) - 1 == counts["species_counts"]
 
 
-def test_renormalize_replaces_table(spark, data_dir, scratch):
+def test_backfill_is_idempotent(spark, data_dir, scratch):
     table = os.path.join(scratch, "occurrences")
-    read_occurrences(spark, str(data_dir / "odd" / "occurrences.parquet")).write.parquet(table)
-    want = occurrence_reports.renormalize_landed(spark, str(data_dir / "odd")).collect()
-    aside = occurrence_reports.renormalize_table(spark, table)
-    got = spark.read.parquet(table).collect()
-    assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, want), key=repr)
-    assert os.path.isdir(aside)
-    # Cleaning is idempotent.
-    occurrence_reports.renormalize_table(spark, table)
-    again = spark.read.parquet(table).collect()
-    assert sorted(map(tuple, again), key=repr) == sorted(map(tuple, want), key=repr)
+    rows = read_occurrences(spark, str(data_dir / "odd" / "occurrences.parquet"))
+    rows.withColumn(LANDED, landing_time()).write.partitionBy(LANDED).parquet(table)
+    want = sorted(map(tuple, renormalize(rows).collect()), key=repr)
+    for version in (1, 2):
+        assert occurrence_reports.renormalize_table(spark, table) == version
+        assert sorted(map(tuple, read_landed(spark, table).collect()), key=repr) == want
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
