@@ -1,21 +1,12 @@
-"""Intermediate tables in the shared folder."""
+"""Helpers for intermediate tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from biotally.session import work_dir
+from biotally.sinks.files import stored
 
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written as Parquet to a new folder below ``spark.checkpoint.dir`` and read back.
-
-    The result survives lost executors and has no lineage beyond its files. Rows and column types are unchanged.
-    """
-    spark = df.sparkSession
-    path = work_dir(spark, name) + "/table"
-    df.write.parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+__all__ = ["free_name", "stored"]
 
 
 def free_name(df: DataFrame, name: str) -> str:
