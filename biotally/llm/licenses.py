@@ -1,14 +1,14 @@
-"""Licence notices in texts, found by a positional index of their rare words.
+"""Licence notices in texts, found by an index of their key phrases' rarest words.
 
-The index lists where each word stands in the notices. A text's rarest licence words are looked up; each occurrence
-votes for the notice and the place in the text where it would have to begin. Places with enough votes are kept if the
-notice's key phrases stand there too.
+Every notice has key phrases that must stand in it word for word. Where a text has the first of them, each word nearby
+that the notice has too votes for the place where the notice would have to begin. Places with enough votes are kept if
+the other key phrases stand there too. Words elsewhere in the text, and other notices, change nothing.
 """
 
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from math import log
 
 import pyarrow as pa
@@ -36,8 +36,7 @@ NOTICES = {
                      ["commons attribution sharealike 4 0"]),
     "unlicense": ("This is free and unencumbered software released into the public domain", ["unencumbered software"]),
 }
-RARE_WORDS = 12  # distinct licence words of a text that are looked up for notices, the rarest first
-SLACK = 3  # words that may be missing or added between a notice's rare words
+SLACK = 3  # words that may be missing or added between a notice's words
 MIN_SHARE = 0.5  # of a notice's word weight
 LOWER = bytes((c + 32 if 0x41 <= c <= 0x5A else c if c >= 0x80 or chr(c).isdigit() or 0x61 <= c <= 0x7A else 0x20) for c in range(256))
 
@@ -48,7 +47,7 @@ def words_of(text: bytes | None) -> list[bytes]:
 
 
 class LicenseIndex:
-    """Where each word stands in the phrases and notices, and how rare it is among them."""
+    """Where phrases and notices can be found by their rarest words, and where each word stands in the notices."""
 
     def __init__(self, phrases: dict[str, str] = PHRASES, notices: dict[str, tuple[str, list[str]]] = NOTICES):
         texts = {label: words_of(text.encode()) for label, (text, _) in notices.items()}
@@ -57,16 +56,38 @@ class LicenseIndex:
         self.weights = {label: sum(self.idf[w] for w in words) for label, words in texts.items()}
         self.keys = {label: [words_of(k.encode()) for k in keys] for label, (_, keys) in notices.items()}
         self.lengths = {label: len(words) for label, words in texts.items()}
-        self.postings: dict[bytes, list[tuple[str, int]]] = defaultdict(list)
+        self.shifts: dict[str, dict[bytes, list[int]]] = {label: defaultdict(list) for label in texts}
         for label, words in texts.items():
             for at, word in enumerate(words):
-                self.postings[word].append((label, at))
-        self.phrases: dict[bytes, list[tuple[str, int, list[bytes]]]] = defaultdict(list)
-        for phrase, label in phrases.items():
-            words = words_of(phrase.encode())
+                self.shifts[label][word].append(at)
+        self.phrases = self.by_rarest((label, words_of(phrase.encode())) for phrase, label in phrases.items())
+        self.first_keys = self.by_rarest((label, keys[0]) for label, keys in self.keys.items())
+        self.known = self.phrases.keys() | self.first_keys.keys()
+
+    def by_rarest(self, phrases: Iterable[tuple[str, list[bytes]]]) -> dict[bytes, list[tuple[str, int, list[bytes]]]]:
+        """``(label, place of the word, phrase)`` by the rarest word of each phrase."""
+        out = defaultdict(list)
+        for label, words in phrases:
             rarest = max(range(len(words)), key=lambda i: self.idf.get(words[i], 99.0))
-            self.phrases[words[rarest]].append((label, rarest, words))
-        self.known = self.postings.keys() | self.phrases.keys()
+            out[words[rarest]].append((label, rarest, words))
+        return out
+
+    def share(self, words: list[bytes], label: str, key_at: int) -> float:
+        """The highest share of a notice's word weight in place around its first key phrase; 0 if other key phrases lack."""
+        reach, best = self.lengths[label] + 4 * SLACK, 0.0
+        first, shifts = max(0, key_at - reach), self.shifts[label]
+        votes: dict[int, dict[int, float]] = defaultdict(dict)
+        for at, word in enumerate(words[first:key_at + reach], first):
+            for shift in shifts.get(word, ()):
+                votes[(at - shift) // (SLACK + 1)][shift] = self.idf[word]
+        for block, seen in votes.items():
+            share = sum((votes.get(block + 1, {}) | seen).values()) / self.weights[label]
+            if share >= MIN_SHARE and share > best:
+                start = block * (SLACK + 1)
+                part = words[max(0, start - SLACK):start + self.lengths[label] + 3 * SLACK]
+                if all(any(part[i:i + len(key)] == key for i in range(len(part))) for key in self.keys[label]):
+                    best = share
+        return best
 
     def find(self, text: bytes | None) -> tuple[int, list[tuple[int, str]], dict[str, float]]:
         """Number of words; ``(word, label)`` of all phrases by place; notices found and the share of their words there."""
@@ -75,22 +96,17 @@ class LicenseIndex:
         for at, word in enumerate(words):
             if word in known:
                 places[word].append(at)
-        named = [(at - shift, label) for word in places.keys() & self.phrases.keys() for label, shift, phrase in self.phrases[word]
-                 for at in places[word] if at >= shift and words[at - shift:at - shift + len(phrase)] == phrase]
-        votes: dict[tuple[str, int], dict[int, float]] = defaultdict(dict)
-        for word in sorted(places.keys() & self.idf.keys(), key=lambda w: (-self.idf[w], w))[:RARE_WORDS]:
-            for label, shift in self.postings[word]:
-                for at in places[word]:
-                    votes[label, (at - shift) // (SLACK + 1)][shift] = self.idf[word]
+
+        def matches(index: dict[bytes, list[tuple[str, int, list[bytes]]]]) -> list[tuple[int, str]]:
+            return [(at - shift, label) for word in places.keys() & index.keys() for label, shift, phrase in index[word]
+                    for at in places[word] if at >= shift and words[at - shift:at - shift + len(phrase)] == phrase]
+
         notices: dict[str, float] = {}
-        for (label, block), seen in votes.items():
-            share = sum((votes.get((label, block + 1), {}) | seen).values()) / self.weights[label]
-            if share >= MIN_SHARE and share > notices.get(label, 0.0):
-                start = block * (SLACK + 1)
-                part = words[max(0, start - SLACK):start + self.lengths[label] + 3 * SLACK]
-                if all(any(part[i:i + len(key)] == key for i in range(len(part))) for key in self.keys[label]):
-                    notices[label] = share
-        return len(words), sorted(named), notices
+        for at, label in sorted(matches(self.first_keys)):
+            share = self.share(words, label, at)
+            if share > notices.get(label, 0.0):
+                notices[label] = share
+        return len(words), sorted(matches(self.phrases)), notices
 
 
 def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, tuple[str, list[str]]] = NOTICES) -> DataFrame:

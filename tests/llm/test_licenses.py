@@ -33,6 +33,16 @@ def test_notices_are_found_and_others_are_not():
     assert index.find(b"Licensed under the Apache Tomcat, Version 2.0")[2] == {}
 
 
+def test_notices_are_found_in_long_prose_and_beside_each_other():
+    index, rng = LicenseIndex(), random.Random(5)
+    common = sorted({w for notice, _ in NOTICES.values() for w in re.findall("[a-z]+", notice)} | {"bird", "river", "night"})
+    for label, (notice, _) in NOTICES.items():
+        before, after = (" ".join(rng.choices(common, k=3000)) for _ in range(2))
+        assert index.find(f"{before}. {notice}. {after}".encode())[2].get(label, 0) > 0.999
+    together = "\n\n".join(notice for notice, _ in NOTICES.values())
+    assert index.find(together.encode())[2].keys() == NOTICES.keys()
+
+
 def test_odd_rows(spark):
     rows = [(1, None, 1), (2, "", 2), (3, "The MIT License", 3), (3, "The MIT License", 3), (None, "mit " * 300_000 + "license", 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, phrases int")
