@@ -34,8 +34,19 @@ NOTICES = {
     "cc-by-4.0": ("This work is licensed under a Creative Commons Attribution 4.0 International License", ["commons attribution 4 0"]),
     "cc-by-sa-4.0": ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
                      ["commons attribution sharealike 4 0"]),
+    "cc-by-nd-4.0": ("This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
+                     ["commons attribution noderivatives 4 0"]),
+    "cc-by-nc-4.0": ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
+                     ["commons attribution noncommercial 4 0"]),
+    "cc-by-nc-sa-4.0": ("This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+                        ["commons attribution noncommercial sharealike 4 0"]),
+    "cc-by-nc-nd-4.0": ("This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International "
+                        "License", ["commons attribution noncommercial noderivatives 4 0"]),
     "unlicense": ("This is free and unencumbered software released into the public domain", ["unencumbered software"]),
 }
+# Short forms that stand for a whole notice, word for word, and their licences: CC BY-NC 4.0 and the like.
+SHORT_FORMS = {f"CC {kind} {version}": f"cc-{kind.lower()}-{version}" for version in ("1.0", "2.0", "2.5", "3.0", "4.0")
+               for kind in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")} | {"CC0 1.0": "cc0-1.0"}
 SLACK = 3  # words that may be missing or added between a notice's words
 MIN_SHARE = 0.5  # of a notice's word weight
 LOWER = bytes((c + 32 if 0x41 <= c <= 0x5A else c if c >= 0x80 or chr(c).isdigit() or 0x61 <= c <= 0x7A else 0x20) for c in range(256))
@@ -49,7 +60,8 @@ def words_of(text: bytes | None) -> list[bytes]:
 class LicenseIndex:
     """Where phrases and notices can be found by their rarest words, and where each word stands in the notices."""
 
-    def __init__(self, phrases: dict[str, str] = PHRASES, notices: dict[str, tuple[str, list[str]]] = NOTICES):
+    def __init__(self, phrases: dict[str, str] = PHRASES, notices: dict[str, tuple[str, list[str]]] = NOTICES,
+                 short_forms: dict[str, str] = SHORT_FORMS):
         texts = {label: words_of(text.encode()) for label, (text, _) in notices.items()}
         found = Counter(w for words in texts.values() for w in set(words))
         self.idf = {w: log(1 + len(texts) / n) for w, n in found.items()}
@@ -60,9 +72,10 @@ class LicenseIndex:
         for label, words in texts.items():
             for at, word in enumerate(words):
                 self.shifts[label][word].append(at)
-        self.phrases = self.by_rarest((label, words_of(phrase.encode())) for phrase, label in phrases.items())
+        self.phrases, self.short_forms = (self.by_rarest((label, words_of(phrase.encode())) for phrase, label in given.items())
+                                          for given in (phrases, short_forms))
         self.first_keys = self.by_rarest((label, keys[0]) for label, keys in self.keys.items())
-        self.known = self.phrases.keys() | self.first_keys.keys()
+        self.known = self.phrases.keys() | self.short_forms.keys() | self.first_keys.keys()
 
     def by_rarest(self, phrases: Iterable[tuple[str, list[bytes]]]) -> dict[bytes, list[tuple[str, int, list[bytes]]]]:
         """``(label, place of the word, phrase)`` by the rarest word of each phrase."""
@@ -101,7 +114,7 @@ class LicenseIndex:
             return [(at - shift, label) for word in places.keys() & index.keys() for label, shift, phrase in index[word]
                     for at in places[word] if at >= shift and words[at - shift:at - shift + len(phrase)] == phrase]
 
-        notices: dict[str, float] = {}
+        notices = {label: 1.0 for _, label in sorted(matches(self.short_forms))}
         for at, label in sorted(matches(self.first_keys)):
             share = self.share(words, label, at)
             if share > notices.get(label, 0.0):
@@ -109,15 +122,16 @@ class LicenseIndex:
         return len(words), sorted(matches(self.phrases)), notices
 
 
-def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, tuple[str, list[str]]] = NOTICES) -> DataFrame:
+def scan(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: dict[str, tuple[str, list[str]]] = NOTICES,
+         short_forms: dict[str, str] = SHORT_FORMS) -> DataFrame:
     """``(doc_id, n_words, phrases, notices)`` for each row of ``docs``.
 
     ``phrases`` is an array of ``(word, label)``, one for every place, with words counted from 0; ``notices`` maps the
-    licences whose notice was found to the share of its words, weighted by rarity, that stand in place. Whole texts are
-    read; null and empty texts have no words; repeated rows give repeated results.
+    licences whose notice was found to the share of its words, weighted by rarity, that stand in place,
+    or to 1 for a short form. Whole texts are read; null and empty texts have no words; repeated rows give repeated results.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = LicenseIndex(phrases, notices)
+        index = LicenseIndex(phrases, notices, short_forms)
         for batch in batches:
             counts, named, found = zip(*(index.find(text.as_py()) for text in batch.column(1))) if len(batch) else ((), (), ())
             kind = pa.list_(pa.struct([("word", pa.int64()), ("label", pa.string())]))

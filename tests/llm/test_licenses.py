@@ -43,6 +43,14 @@ def test_notices_are_found_in_long_prose_and_beside_each_other():
     assert index.find(together.encode())[2].keys() == NOTICES.keys()
 
 
+def test_creative_commons_short_forms():
+    index = LicenseIndex()
+    for text, label in (("Licensed under CC BY-NC 4.0.", "cc-by-nc-4.0"), ("license: cc-by-4.0", "cc-by-4.0"),
+                        ("(CC BY-NC-SA 3.0)", "cc-by-nc-sa-3.0"), ("CC0 1.0", "cc0-1.0")):
+        assert index.find(text.encode())[2] == {label: 1.0}
+    assert index.find(b"Sent with cc by Ann, 4 0")[2] == {}
+
+
 def test_odd_rows(spark):
     rows = [(1, None, 1), (2, "", 2), (3, "The MIT License", 3), (3, "The MIT License", 3), (None, "mit " * 300_000 + "license", 4)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, phrases int")
