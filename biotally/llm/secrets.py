@@ -22,9 +22,14 @@ KINDS = ("assign", "access", "hex", "entropy")
 
 WINDOW = 20
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-# Classes from the narrowest to the widest: all characters of a candidate must be of the class; the least entropy, in
-# bits per character, that a window of 20 of them must reach. 20 characters can have 4.32 bits at most.
-CLASSES = ((re.compile(r"[0-9]+"), 3.1), (re.compile(r"[0-9A-Fa-f]+"), 3.2), (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9))
+RUN = re.compile(r"[A-Za-z0-9]{20,}")  # searched by itself too, as signs before or after a key hide its class
+# Classes from the narrowest to the widest: all characters of a string must be of the class; the least entropy, in bits
+# per character, that a window of 20 of them must reach. 20 characters can have 4.32 bits at most. 99 of 100 random
+# windows reach the values for base32, for letters of one case with digits, and for letters of both cases with digits.
+# Letters alone and strings with signs are often names or paths, and need more.
+CLASSES = ((re.compile(r"[0-9]+"), 3.1), (re.compile(r"[0-9A-Fa-f]+"), 3.2), (re.compile(r"[A-Z2-7]+|[a-z2-7]+"), 3.34),
+           (re.compile(r"[A-Z0-9]+|[a-z0-9]+"), 3.4), (re.compile(r"(?=[A-Za-z]*[0-9])[A-Za-z0-9]+"), 3.64),
+           (re.compile(r"[A-Za-z0-9+/_=-]+"), 3.9))
 # Identifiers and text that only look random: UUIDs, words joined by signs, words in one case, numbers with separators.
 # Every string matches in one way only, so that a mismatch is found in one pass.
 ALLOWED = (r"[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}", r"[A-Z]?[a-z]*([_/=-][A-Z]?[a-z]*)*", r"[A-Z]+([_/=-][A-Z]*)*",
@@ -72,9 +77,14 @@ def find_secrets(text: str | None, allowed: list[re.Pattern]) -> list[tuple[int,
     for match in CANDIDATE.finditer(text):
         if any(pattern.fullmatch(match[0]) for pattern in allowed):
             continue
-        part = random_part(match[0], next(bits for kind, bits in CLASSES if kind.fullmatch(match[0])))
-        if part:
-            start, end = match.start() + part[0], match.start() + part[1]
+        parts = []
+        for first, last in {match.span(), *(run.span() for run in RUN.finditer(text, *match.span()))}:
+            string = text[first:last]
+            if not any(pattern.fullmatch(string) for pattern in allowed):
+                part = random_part(string, next(bits for kind, bits in CLASSES if kind.fullmatch(string)))
+                parts += [(first + part[0], first + part[1])] if part else []
+        if parts:
+            start, end = min(start for start, _ in parts), max(end for _, end in parts)
             before = bisect_left(known, [end]) - 1
             if before < 0 or known[before][1] <= start:
                 found.append((start, 3, end))

@@ -51,6 +51,17 @@ def test_random_strings_are_found_and_allowed_ones_are_not(spark):
     assert scan(docs.limit(0)).count() == 0 and [bits for _, bits in CLASSES] == sorted(bits for _, bits in CLASSES)
 
 
+def test_share_of_random_keys_found():
+    rng, lower, upper, digits = random.Random(7), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+    for alphabet in (lower + digits, upper + digits, lower + "234567", upper + "234567", lower + upper + digits):
+        for length, least in ((20, 0.96), (32, 0.98), (40, 0.98)):
+            for around in ("{}", "key-{}", "{}===="):
+                keys = [around.format("".join(rng.choices(alphabet, k=length))) for _ in range(500)]
+                keys = [key for key in keys if any(c in digits for c in key)]  # letters of one case alone count as words
+                found = sum(bool(find_secrets(key, ALLOW)) for key in keys) / len(keys)
+                assert found >= least, (alphabet, length, around, found)
+
+
 def test_near_misses_of_the_allow_list_take_one_pass():
     for text in ("-" * 5000 + "9", "-".join(["ab"] * 5000) + "-9", "1" + "-" * 5000 + "x", "A" + "=" * 5000 + "x"):
         assert find_secrets(text, ALLOW) == []
