@@ -61,7 +61,8 @@ def find_secrets(text: str | None, allowed: list[re.Pattern]) -> list[tuple[int,
     """``(start, kind, end)`` of all spans, sorted; kinds are positions in :data:`KINDS`, ends are exclusive.
 
     Spans of the three patterns are whole matches: an assigned value has 12 characters or more, an access key 18, a
-    hexadecimal string 16. A part of high entropy is only reported where none of them is.
+    hexadecimal string 16. A part of high entropy is reported unless they cover all of it, so that it can
+    overlap them.
     """
     if not text:
         return []
@@ -85,8 +86,8 @@ def find_secrets(text: str | None, allowed: list[re.Pattern]) -> list[tuple[int,
                 parts += [(first + part[0], first + part[1])] if part else []
         if parts:
             start, end = min(start for start, _ in parts), max(end for _, end in parts)
-            before = bisect_left(known, [end]) - 1
-            if before < 0 or known[before][1] <= start:
+            before = bisect_left(known, [start + 1]) - 1  # the last that begins at or before the part
+            if before < 0 or known[before][1] < end:
                 found.append((start, 3, end))
     return sorted(found)
 

@@ -62,6 +62,15 @@ def test_share_of_random_keys_found():
                 assert found >= least, (alphabet, length, around, found)
 
 
+def test_a_key_beside_a_known_pattern_is_not_lost():
+    digits, key = "0123456789abcdef" * 2, MADE_UP_KEY + "Wd3Jt6XgE1uVh5M"
+    for text, known in ((f"{digits}-{key}", (0, 2, 32)), (f"{key}-{digits}", (41, 2, 73))):
+        spans = find_secrets(text, ALLOW)
+        assert known in spans and any(kind == 3 and start <= text.index(key) and end >= text.index(key) + len(key)
+                                      for start, kind, end in spans)
+    assert find_secrets(f"token={key}", ALLOW) == [(0, 0, 46)]
+
+
 def test_near_misses_of_the_allow_list_take_one_pass():
     for text in ("-" * 5000 + "9", "-".join(["ab"] * 5000) + "-9", "1" + "-" * 5000 + "x", "A" + "=" * 5000 + "x"):
         assert find_secrets(text, ALLOW) == []
