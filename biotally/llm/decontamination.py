@@ -64,11 +64,13 @@ def most_lost(weights: list[float]) -> float:
 class BenchmarkIndex:
     """Inverted index of ``(item_id, question, answer)`` with block maxima.
 
+    With ``whole``, an item also counts as found by the shingles of question and answer as one text.
+
     Items of fewer than five words in all identify nothing and are left out. Stored weights are BM25 weights divided
     by the item's threshold: a passage has to be checked against an item if its score is 1 or more.
     """
 
-    def __init__(self, items: list[tuple], blocks: int = 64, k1: float = 1.2, b: float = 0.75):
+    def __init__(self, items: list[tuple], blocks: int = 64, k1: float = 1.2, b: float = 0.75, whole: bool = False):
         read = [(i, words_of(q), words_of(a)) for i, q, a in items]
         read = [(i, q, a) for i, q, a in read if len(q) + len(a) >= SHINGLE_WORDS]
         counts = [Counter(q + a) for _, q, a in read]
@@ -81,8 +83,9 @@ class BenchmarkIndex:
         for at, ((item_id, question, answer), count) in enumerate(zip(read, counts)):
             damp = k1 * (1 - b + b * count.total() / mean)
             weights = {w: rarity[w] * n * (k1 + 1) / (n + damp) for w, n in count.items()}
-            parts = [shingles([self.terms[w] for w in part]) for part in (question, answer)]
+            parts = [shingles([self.terms[w] for w in part]) for part in (question, answer, question + answer)[:3 if whole else 2]]
             loss = sum(most_lost([weights[w] for w in part]) for part in (question, answer))
+            loss = max(loss, most_lost([weights[w] for w in question + answer])) if whole else loss
             least = max(min(weights.values()), sum(weights.values()) - loss) * (1 - 1e-6)
             self.items.append((item_id, *parts))
             for w, weight in weights.items():
@@ -145,8 +148,8 @@ class BenchmarkIndex:
                                       for n in range(1, SHINGLE_WORDS + 1)}
                 item_id, *parts = self.items[at]
                 shares = tuple(sum(s in present[len(s)] for s in part) / len(part) if part else 1.0 for part in parts)
-                if min(shares) >= MIN_OVERLAP:
-                    out[item_id] = max(out.get(item_id, shares), shares)
+                if min(shares[:2]) >= MIN_OVERLAP or max(shares[2:], default=0.0) >= MIN_OVERLAP:
+                    out[item_id] = max(out.get(item_id, shares[:2]), shares[:2])
         return out
 
 
@@ -163,19 +166,22 @@ def split_items(benchmark: DataFrame) -> DataFrame:
 
 def _indexes(items: DataFrame) -> Iterator[BenchmarkIndex]:
     """Indexes of all items, each of a bounded size."""
+    whole = "answer" not in items.columns
+    items = split_items(items) if whole else items
     read = items.select(F.col("item_id").cast("long"), F.col("question").cast("string"), F.col("answer").cast("string"))
     size = read.agg(F.sum(F.coalesce(F.octet_length("question"), F.lit(0)) + F.coalesce(F.octet_length("answer"), F.lit(0))))
     groups = 1 + (size.first()[0] or 0) // GROUP_BYTES
     for group in range(groups):
         rows = read.where(F.pmod(F.xxhash64("question", "answer"), F.lit(groups)) == group).where("item_id is not null")
-        yield BenchmarkIndex(sorted(map(tuple, rows.distinct().collect()), key=str))
+        yield BenchmarkIndex(sorted(map(tuple, rows.distinct().collect()), key=str), whole=whole)
 
 
 def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
     """``(doc_id, item_id, question_overlap, answer_overlap)`` for each item that a text contains.
 
     ``items`` has ``item_id``, ``question`` and ``answer``. Overlaps are the shares of five-word shingles found in one
-    passage; both are 0.8 or more. Null and empty texts contain nothing, an empty question or answer overlaps wholly.
+    passage; both are 0.8 or more. If it has ``item_id`` and ``text`` instead, the last sentence is taken for the answer,
+    and 0.8 of the shingles of the whole text are enough too, as the answer may stand elsewhere in it. Null and empty texts contain nothing, an empty question or answer overlaps wholly.
     Repeated documents give repeated rows. A large benchmark is searched in groups, each against all texts.
     """
     def search(index: BenchmarkIndex):

@@ -34,7 +34,7 @@ def page_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """Documents that contain benchmark items, a row for each document and item."""
-    return decontamination.find_leaks(table(spark, root, "documents"), decontamination.split_items(table(spark, root, "benchmark")))
+    return decontamination.find_leaks(table(spark, root, "documents"), table(spark, root, "benchmark"))
 
 
 def token_digests(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

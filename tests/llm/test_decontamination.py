@@ -29,15 +29,15 @@ def made_up():
     return items, texts
 
 
-def slow_leaks(items, text):
+def slow_leaks(items, text, whole=False):
     longest = max(len(words_of(q)) + len(words_of(a)) for _, q, a in items)
     words, out = words_of(text), set()
     for item, *parts in items:
         for at in range(0, max(1, len(words) - longest), longest):
             passage = words[at:at + 2 * longest]
             have = {n: {tuple(passage[i:i + n]) for i in range(len(passage) - n + 1)} for n in range(1, 6)}
-            wanted = [shingles(words_of(p)) for p in parts]
-            if all(sum(s in have[len(s)] for s in w) >= 0.8 * len(w) for w in wanted):
+            wanted = [[shingles(words_of(p)) for p in parts], *([[shingles(words_of(" ".join(parts)))]] if whole else [])]
+            if any(all(sum(s in have[len(s)] for s in w) >= 0.8 * len(w) for w in way) for way in wanted):
                 out.add(item)
     return out
 
@@ -52,6 +52,17 @@ def test_search_misses_nothing(spark):
     assert {i: found.get(i, set()) for i in want} == want and sum(map(len, want.values())) > 60
 
 
+def test_items_without_separate_answers_are_found_by_their_whole_text(spark):
+    items, texts = made_up()
+    texts += [(1000 + i, f"{question} and so on") for i, question, _ in items]  # stop before the last sentence
+    docs = spark.createDataFrame(texts, "doc_id long, text string")
+    joined = spark.createDataFrame([(i, f"{question}. {answer}") for i, question, answer in items], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in find_leaks(docs, joined).collect()}
+    assert found == {(i, item) for i, text in texts for item in slow_leaks(items, text, whole=True)}
+    assert len(found) > 20 + sum(len(slow_leaks(items, text)) for _, text in texts)
+    assert {r["doc_id"] for r in drop_contaminated(docs, joined).collect()} == {i for i, _ in texts} - {i for i, _ in found}
+
+
 def test_wand_finds_what_full_scores_give():
     items, texts = made_up()
     index, rng = BenchmarkIndex(items, blocks=10), random.Random(8)
