@@ -11,10 +11,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biotally.llm import (bpe, decontamination, embedding_dedup, language_id, licenses, line_dedup, secrets, simhash, toxicity, warc)
+from biotally.llm import (bpe, decontamination, embedding_dedup, language_id, licenses, line_dedup, piece_bpe, secrets, simhash,
+                          source_divergence, toxicity, warc)
 from biotally.session import work_dir
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
+PIECES_FILE = "piece_bpe_32k.model"
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -95,3 +97,17 @@ def license_labels(spark: SparkSession, root: str) -> DataFrame:
         F.array_max(places).alias("last_word"), joined(named).alias("base_labels"),
         joined(F.concat(named, F.map_keys("notices"))).alias("labels"),
         F.when(F.size("phrases") > 0, 1.0).otherwise(F.least(F.lit(1.0), best)).alias("score"))
+
+
+def source_differences(spark: SparkSession, root: str) -> DataFrame:
+    """How far the words of each source are from those of others of its language, and its 200 most characteristic words."""
+    return source_divergence.source_divergence(table(spark, root, "documents"))
+
+
+def piece_digests(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Number and SHA-256 of every document's SentencePiece tokens, and SHA-256 of what they decode to."""
+    model = f"{tokenizer_dir or os.environ['TOKENIZER_DIR']}/{PIECES_FILE}"
+    decoded = piece_bpe.decode_documents(piece_bpe.encode_documents(table(spark, root, "documents"), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))

@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import tiktoken
+from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from biotally.llm import queries
@@ -26,6 +27,18 @@ def test_token_digests(spark, data_dir):
         assert r["decoded_sha256"] == hashlib.sha256(texts[r["doc_id"]].encode()).hexdigest()
 
 
+def test_piece_digests(spark, data_dir):
+    library = SentencePieceProcessor(model_file=f"{os.environ['TOKENIZER_DIR']}/{queries.PIECES_FILE}")
+    root = str(data_dir / "sf0.001")
+    texts = {r["doc_id"]: r["text"] or "" for r in queries.table(spark, root, "documents").collect()}
+    got = queries.piece_digests(spark, root).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        ids = library.encode(texts[r["doc_id"]])
+        assert (r["n_tokens"], r["ids_sha256"]) == (len(ids), hashlib.sha256(",".join(map(str, ids)).encode()).hexdigest())
+        assert r["decoded_sha256"] == hashlib.sha256(library.decode(ids).encode()).hexdigest()
+
+
 def test_web_archive(spark, data_dir):
     root = str(data_dir / "sf0.001")
     pages = {r["page_id"]: (r["html"] or "").encode() for r in queries.table(spark, root, "pages").collect()}
