@@ -35,6 +35,12 @@ NAME_ALIASES: tuple[str, ...] = (
     "taxonname",
     "species",
 )
+TOLERANT_FIELDS: dict[str, tuple[str, ...]] = {"kingdom": KINGDOM_ALIASES, "scientific_name": NAME_ALIASES}
+# Where providers give the place of a record.
+LATITUDE_ALIASES: tuple[str, ...] = ("dwc:decimallatitude", "decimallatitude")
+LONGITUDE_ALIASES: tuple[str, ...] = ("dwc:decimallongitude", "decimallongitude")
+# The member that holds a record's own id, by provider (exact, top level only).
+RECORD_ID_KEYS: dict[str, str] = {"gbif": "key", "idigbio": "dwc:occurrenceID", "obis": "id"}
 # The one wrapper object searched after the top level (exact, case-sensitive).
 WRAPPER_KEY = "data"
 

@@ -42,6 +42,16 @@ def marked_numbers(text: Column) -> Column:
     return F.regexp_replace(text, _NUMBERS, f'$1"{_MARK}$2"')
 
 
+def with_marked_fields(text: Column, keys: tuple[str, ...]) -> Column:
+    """:func:`marked_numbers`, only for texts in which that can change the value
+    of one of ``keys`` (in any case): it is a number with a fraction or an
+    exponent, ``-0``, or an object or array, which may hold such numbers. Keys
+    can also be written with escapes, so any escape of that kind counts too."""
+    names = "|".join("".join(f"\\x{ord(c):02x}" if not c.isalnum() else c for c in key) for key in keys)
+    matters = text.rlike(rf'(?i)"(?:{names})"\s*+:\s*+(?:[\[{{]|-0|-?\d++[.eE])') | text.contains("\\u00")
+    return F.when(matters, marked_numbers(text)).otherwise(text)
+
+
 def as_written(value: Column) -> Column:
     """A parsed value, or JSON text that the parser gave back, with the
     numbers as the original text writes them."""
@@ -61,7 +71,7 @@ def _object_wrapped(text: Column) -> Column:
 
 
 def with_single_object(df: DataFrame, text_col: str, out: str = "_p",
-                       wrapper: str | None = config.WRAPPER_KEY) -> DataFrame:
+                       wrapper: str | None = config.WRAPPER_KEY, used: tuple[str, ...] | None = None) -> DataFrame:
     """Add ``out``: the parse of ``text_col``, which must be exactly one JSON
     object, as ``struct<top: map<string,string>, wrapped: map<string,string>>``.
 
@@ -69,11 +79,13 @@ def with_single_object(df: DataFrame, text_col: str, out: str = "_p",
     object), ``wrapped`` the members of the object under the exact key
     ``wrapper`` (NULL unless that member holds an object). Nested values are
     kept as compact JSON text; numbers and booleans as their text, once
-    :func:`as_written` has been applied to the values. The two
+    :func:`as_written` has been applied to the values. That holds for the
+    members that ``used`` names (in any case; by default all); others may have
+    their numbers rewritten. The two
     wrapper parses are separate columns of one projection, so each runs once
     per row however often the result is used.
     """
-    text = marked_numbers(F.col(text_col))
+    text = marked_numbers(F.col(text_col)) if used is None else with_marked_fields(F.col(text_col), used)
     # With partial results (Spark's default) a wrapper member that is not an
     # object only nulls that member, so one parse both checks the text and
     # types the member. Without them it would void the whole parse, so the
@@ -153,6 +165,28 @@ def pick_field(members: Column, aliases: tuple[str, ...]) -> Column:
     return pick_alias(alias_entries(members, aliases), aliases)
 
 
+def exact_member(members: Column, key: Column) -> Column:
+    """The value of exactly ``key``; of repeated ones the last."""
+    return F.try_element_at(F.filter(F.map_entries(members), lambda e: e["key"] == key), F.lit(-1))["value"]
+
+
+def id_text(raw: Column, text: Column, key: Column, keys: tuple[str, ...]) -> Column:
+    """A parsed member as an id: a non-empty string or a number as written.
+
+    ``key`` is the member's name in each row, one of ``keys``. Other kinds of
+    values read like strings that look like them, so only such values are
+    parsed again from ``text``, by their kind."""
+    def is_a(kind: str) -> Column:
+        parsed = F.from_json(text, ", ".join(f"`{k}` {kind}" for k in keys), STRICT_JSON)
+        return F.coalesce(*[F.when(key == k, parsed[k].isNotNull()) for k in keys], F.lit(False))
+
+    other = (F.when(raw.isin("true", "false"), is_a("boolean"))
+             .when(raw.startswith("{"), is_a("map<string,string>"))
+             .when(raw.startswith("["), is_a("array<string>"))
+             .otherwise(raw.isin("", '"NaN"', '"Infinity"', '"-Infinity"')))
+    return F.when(~other, as_written(raw))
+
+
 def escape_non_ascii(text: Column) -> Column:
     """JSON text with every non-ASCII character written as a ``\\uXXXX``
     escape (a surrogate pair above U+FFFF), as JSON writers that keep output

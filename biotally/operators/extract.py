@@ -6,13 +6,13 @@ topic reader's layout: ``topic, partition, offset, timestamp, value``.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from biotally import config
-from biotally.functions.json import alias_entries, pick_alias, with_single_object
+from biotally.functions.json import alias_entries, exact_member, id_text, pick_alias, with_single_object
 from biotally.functions.text import decode_utf8, first_normalized
 
 OCCURRENCE_COLUMNS = ("source", "timestamp", "kingdom", "scientific_name")
@@ -34,10 +34,10 @@ def decode_messages(messages: DataFrame, keep: Iterable[str] = ()) -> DataFrame:
     )
 
 
-def _fields_barrier(df: DataFrame, keep: list[str], kingdom, name) -> DataFrame:
-    # Emitting the two fields through a one-element generator stops the
+def _fields_barrier(df: DataFrame, keep: list[str], *fields: Column) -> DataFrame:
+    # Emitting the fields through a one-element generator stops the
     # optimizer from copying the JSON parse into a later filter on them.
-    return df.select(*keep, F.inline(F.array(F.struct(kingdom.alias("kingdom"), name.alias("scientific_name")))))
+    return df.select(*keep, F.inline(F.array(F.struct(*fields))))
 
 
 def extract_strict(decoded: DataFrame, text_col: str = "json_str", keep: Iterable[str] | None = None) -> DataFrame:
@@ -54,38 +54,50 @@ def extract_strict(decoded: DataFrame, text_col: str = "json_str", keep: Iterabl
     parsed = decoded.select(*keep, F.from_json(F.col(text_col), schema).alias("_p"))
     kingdom = first_normalized(*[F.col("_p")[k] for k in config.STRICT_KINGDOM_KEYS])
     name = first_normalized(*[F.col("_p")[k] for k in config.STRICT_NAME_KEYS])
-    return _fields_barrier(parsed, keep, kingdom, name)
+    return _fields_barrier(parsed, keep, kingdom.alias("kingdom"), name.alias("scientific_name"))
 
 
-def extract_tolerant(
+def extract_fields(
     decoded: DataFrame,
+    fields: Mapping[str, tuple[str, ...]],
     text_col: str = "json_str",
     keep: Iterable[str] | None = None,
-    kingdom_aliases: tuple[str, ...] = config.KINGDOM_ALIASES,
-    name_aliases: tuple[str, ...] = config.NAME_ALIASES,
     wrapper: str = config.WRAPPER_KEY,
+    id_keys: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Current extraction: alias lists, any key case, null sentinels, and one
-    level of fallback into the object under ``wrapper``.
+    """Current extraction of any fields, each a column name with its aliases:
+    any key case, null sentinels, and one level of fallback into the object
+    under ``wrapper``.
 
     The text must be exactly one JSON object (double-quoted strings, nothing
     after it). Values clean to their text, stripped of Unicode whitespace and
     lower-cased; empty, ``null``, ``none`` and ``nan`` count as missing. Each
     field takes the first alias with a value at the top level, else the first
-    under ``wrapper``. Kingdom and name resolve independently.
+    under ``wrapper``. Fields resolve independently, all from one parse.
+
+    ``id_keys`` maps each ``source`` to the exact top-level key of its record
+    ids and adds ``record_id``: a non-empty string or a number as written.
     """
     keep = [c for c in decoded.columns if c != text_col] if keep is None else list(keep)
-    parsed = with_single_object(decoded.select(*keep, text_col), text_col, "_p", wrapper)
     # One pass over each object's keys keeps the few members any alias names.
-    aliases = tuple(dict.fromkeys(kingdom_aliases + name_aliases))
-    staged = parsed.select(
-        *keep,
-        alias_entries(F.col("_p.top"), aliases).alias("_top"),
-        alias_entries(F.col("_p.wrapped"), aliases).alias("_wrapped"),
-    )
-    kingdom = F.coalesce(pick_alias(F.col("_top"), kingdom_aliases), pick_alias(F.col("_wrapped"), kingdom_aliases))
-    name = F.coalesce(pick_alias(F.col("_top"), name_aliases), pick_alias(F.col("_wrapped"), name_aliases))
-    return _fields_barrier(staged, keep, kingdom, name)
+    aliases = tuple(dict.fromkeys(a for names in fields.values() for a in names))
+    keys = tuple((id_keys or {}).values())
+    parsed = with_single_object(decoded.select(*keep, text_col), text_col, "_p", wrapper, aliases + keys)
+    found = {"_top": alias_entries(F.col("_p.top"), aliases), "_wrapped": alias_entries(F.col("_p.wrapped"), aliases)}
+    record_id = []
+    if id_keys:
+        key = F.coalesce(*[F.when(F.col("source") == source, F.lit(k)) for source, k in id_keys.items()])
+        found |= {"_text": F.col(text_col), "_key": key, "_id": exact_member(F.col("_p.top"), key)}
+        record_id = [id_text(F.col("_id"), F.col("_text"), F.col("_key"), keys).alias("record_id")]
+    staged = parsed.select(*keep, *[c.alias(name) for name, c in found.items()])
+    values = [F.coalesce(pick_alias(F.col("_top"), names), pick_alias(F.col("_wrapped"), names)).alias(field)
+              for field, names in fields.items()]
+    return _fields_barrier(staged, keep, *record_id, *values)
+
+
+def extract_tolerant(decoded: DataFrame, text_col: str = "json_str", keep: Iterable[str] | None = None) -> DataFrame:
+    """Kingdom and scientific name by the current extraction."""
+    return extract_fields(decoded, config.TOLERANT_FIELDS, text_col, keep)
 
 
 def drop_unidentified(df: DataFrame) -> DataFrame:

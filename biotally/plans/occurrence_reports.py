@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from biotally import config
 from biotally.operators import aggregate as agg
-from biotally.operators import landed
+from biotally.operators import landed, taxa
 from biotally.operators.windows import label_windows
 from biotally.session import use_utc, work_dir
 from biotally.sinks.files import stored, write_per_source, write_report
@@ -221,3 +221,14 @@ def renormalize_table(spark: SparkSession, path: str) -> int:
 def first_seen_species(spark: SparkSession, root: str) -> DataFrame:
     """Names seen for the first time, per window."""
     return label_windows(landed.first_seen_species(occurrences(spark, root)))
+
+
+def complete_kingdoms(spark: SparkSession, root: str) -> DataFrame:
+    """All landed rows; missing kingdoms come from other rows of the same name."""
+    return taxa.complete_kingdoms(occurrences(spark, root))
+
+
+def species_register(spark: SparkSession, root: str) -> DataFrame:
+    """All species landed so far, with names merged across authors, spellings
+    and Unicode forms."""
+    return taxa.species_register(occurrences(spark, root))

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from biotally.operators.aggregate import kingdom_measures
 from biotally.session import use_utc, work_dir
-from biotally.sources.tables import MAX_FILES, OCCURRENCE_SCHEMA, read_stream, table_path
+from biotally.sources.tables import MAX_FILES, OCCURRENCE_SCHEMA, read_messages, read_stream, table_path
+from biotally.streaming.catalog import CATALOG_KEYS, CATALOG_SCHEMA, maintain_catalog
 from biotally.streaming.window_state import KeyedResult, SummaryStore, maintain_counts, maintain_summary
 
 
@@ -93,3 +94,19 @@ def streaming_messages_to_summary(spark: SparkSession, root: str) -> DataFrame:
     summary run as two streams connected by the landed table."""
     use_utc(spark)
     return run_messages_to_summary(spark, table_path(root, "messages"), work_dir(spark, "messages_summary")).read()
+
+
+def run_catalog(spark: SparkSession, messages_path: str, out: str, max_files_per_trigger: int = MAX_FILES) -> KeyedResult:
+    """Bring the record catalog in ``out`` up to date with the messages at
+    ``messages_path``; running it again on the same ``out`` resumes."""
+    catalog = KeyedResult(spark, f"{out}/catalog", CATALOG_KEYS, CATALOG_SCHEMA)
+    messages = read_messages(spark, path=messages_path, max_files_per_trigger=max_files_per_trigger)
+    maintain_catalog(messages, catalog, f"{out}/checkpoint", available_now=True).awaitTermination()
+    return catalog
+
+
+def record_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Every provider record ever delivered, in its latest version, kept
+    current by a stateful stream of the messages."""
+    use_utc(spark)
+    return run_catalog(spark, table_path(root, "messages"), work_dir(spark, "record_catalog")).read()

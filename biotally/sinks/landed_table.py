@@ -4,20 +4,19 @@ The ingest appends to the table's folder, one partition ``landed=<milliseconds>`
 per micro-batch. A backfill leaves those files alone. It writes the cleaned rows
 of everything landed so far as a version of its own beside the table, and the
 version counts from the moment its marker file exists: a single step. Readers
-take the newest version and what landed after it. Nothing is moved or deleted,
-so running readers and the ingest never find a file missing; versions and
-partitions that a newer version covers can be removed by the table's owner.
+take the newest version and what landed after it (see
+:mod:`biotally.sinks.versions`). Merging the many small files of the ingest is a
+backfill that changes no row.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from biotally.session import create_marker, matching_paths
+from biotally.sinks.versions import Version, newest_version, publish_version
 
 COLUMNS = ("source", "timestamp", "kingdom", "scientific_name")
 LANDED = "landed"
@@ -30,36 +29,28 @@ def landing_time() -> Column:
     return F.unix_millis(F.current_timestamp()).alias(LANDED)
 
 
-def _newest_version(spark: SparkSession, path: str) -> tuple[int, int, str | None]:
-    """Number of the newest version, the last landing time it covers, its folder."""
-    markers = matching_paths(spark, f"{path.rstrip('/')}.versions/*.done")
-    if not markers:
-        return 0, 0, None
-    number, upto, _ = markers[-1].rsplit("/", 1)[1].split("-")
-    return int(number), int(upto), markers[-1].removesuffix("done") + "rows"
-
-
-def _current(landed: DataFrame, upto: int, folder: str | None) -> DataFrame:
-    later = landed.where(F.col(LANDED) > upto).select(*COLUMNS)
-    if folder is None:
+def _current(landed: DataFrame, version: Version) -> DataFrame:
+    later = landed.where(F.col(LANDED) > version.upto).select(*COLUMNS)
+    if version.folder is None:
         return later
-    return landed.sparkSession.read.schema(later.schema).parquet(folder).unionByName(later)
+    return landed.sparkSession.read.schema(later.schema).parquet(version.folder).unionByName(later)
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """All rows of the table: the newest version and what landed after it."""
-    _, upto, folder = _newest_version(spark, path)
-    return _current(spark.read.parquet(path), upto, folder)
+    version = newest_version(spark, path)
+    return _current(spark.read.parquet(path), version)
 
 
 def backfill(spark: SparkSession, path: str, clean: Callable[[DataFrame], DataFrame]) -> int:
     """Rewrite everything landed so far with ``clean``; returns the version's
-    number. Rows that land meanwhile stay as they are, for the next backfill.
-    Of two backfills at once, readers take one, and each is complete."""
-    number, upto, folder = _newest_version(spark, path)
+    number. Rows that land meanwhile stay as they are, for the next backfill."""
+    version = newest_version(spark, path)
     landed = spark.read.parquet(path)  # lists the files once: later batches are not among them
-    last = max(upto, landed.agg(F.coalesce(F.max(LANDED), F.lit(0))).first()[0])
-    version = f"{path.rstrip('/')}.versions/{number + 1:08d}-{last}-{uuid.uuid4().hex}"
-    clean(_current(landed, upto, folder)).write.parquet(f"{version}.rows")
-    create_marker(spark, f"{version}.done")
-    return number + 1
+    last = max(version.upto, landed.agg(F.coalesce(F.max(LANDED), F.lit(0))).first()[0])
+    return publish_version(spark, path, clean(_current(landed, version)), version, last)
+
+
+def merge_files(spark: SparkSession, path: str) -> int:
+    """Rewrite everything landed so far, unchanged, into few large files."""
+    return backfill(spark, path, lambda rows: rows)
