@@ -125,3 +125,8 @@ def registry_coverage(spark: SparkSession, root: str) -> DataFrame:
               .join(fetches, "source", "left"))
     return joined.select("source", "active", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                                                for c in ("messages", "records", "fetches")])
+
+
+def occurrence_map(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
+    """Plants, animals, fungi and species per 5-degree cell of the map."""
+    return msg.occurrence_map(_messages(spark, root, partitions))

@@ -36,6 +36,11 @@ def _current(landed: DataFrame, version: Version) -> DataFrame:
     return landed.sparkSession.read.schema(later.schema).parquet(version.folder).unionByName(later)
 
 
+def adopt(spark: SparkSession, path: str, rows: DataFrame) -> int:
+    """Begin a table, before its ingest starts, with rows that were landed elsewhere; their files stay as they are dealt."""
+    return publish_version(spark, path, rows.select(*COLUMNS), newest_version(spark, path), 0, merge=False)
+
+
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """All rows of the table: the newest version and what landed after it."""
     version = newest_version(spark, path)

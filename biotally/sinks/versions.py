@@ -35,12 +35,14 @@ def newest_version(spark: SparkSession, path: str) -> Version:
 
 
 def publish_version(spark: SparkSession, path: str, rows: DataFrame, after: Version, upto: int,
-                    partition_by: Sequence[str] = ()) -> int:
+                    partition_by: Sequence[str] = (), merge: bool = True) -> int:
     """Write ``rows`` as the version after ``after``; returns its number. Of two
     published at once readers take one, and each is complete.
 
-    Spark deals the rows into files by their size, however many files they come from."""
+    With ``merge`` Spark deals the rows into files by their size, however many
+    files they come from; else each partition of ``rows`` becomes a file."""
+    rows = rows.hint("rebalance", *partition_by) if merge else rows
     version = f"{path.rstrip('/')}.versions/{after.number + 1:08d}-{upto}-{uuid.uuid4().hex}"
-    rows.hint("rebalance", *partition_by).write.partitionBy(*partition_by).parquet(f"{version}.rows")
+    rows.write.partitionBy(*partition_by).parquet(f"{version}.rows")
     create_marker(spark, f"{version}.done")
     return after.number + 1
