@@ -9,7 +9,6 @@ would not see each other's files.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -41,8 +40,8 @@ def work_dir(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the checkpoint root."""
     root = checkpoint_root(spark)
     path = _join(root, f"biotally/{job}-{uuid.uuid4().hex[:12]}")
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(_local(path), exist_ok=True)
+    fs, hpath = _fs_path(spark, path)
+    fs.mkdirs(hpath)
     return path
 
 
@@ -50,8 +49,10 @@ def _join(root: str, rel: str) -> str:
     return root.rstrip("/") + "/" + rel
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with the file system that Spark takes it to be on, for readers and writers that do not ask Spark."""
+    fs, hpath = _fs_path(spark, path)
+    return fs.makeQualified(hpath).toString()
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
