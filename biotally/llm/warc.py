@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import base64
 import hashlib
+import re
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -18,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from biotally.llm.storage import stored
+from biotally.session import qualified
 
 MAGIC = b"\x1f\x8b\x08"
 FILE_BYTES = 1 << 30  # an archive file is closed at this size
 RANGE_BYTES = 64 << 20  # read by one task
 MAX_TASKS = 20_000  # each reads several ranges if there are more
-CHUNK = 1 << 18
+CHUNK = 1 << 18  # read at once
+PROBE = 512  # bytes that are enough to tell whether a record begins
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
 
@@ -74,6 +77,7 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     with the largest ``page_id`` is kept as a response and the others as revisits of it; pages without ``page_id`` are
     always responses. Each attempt of a task writes files of its own, and only those of successful ones are returned.
     """
+    folder = qualified(pages.sparkSession, folder)
     html = F.coalesce(F.col("html"), F.lit(""))
     read = pages.select(F.col("page_id").cast("long"), "url", html.cast("binary").alias("payload"), F.sha1(html.cast("binary")).alias("digest"))
     long_enough = read.where(F.octet_length("payload") >= min_revisit_bytes).select("page_id", "digest")
@@ -106,72 +110,79 @@ def write_archives(pages: DataFrame, folder: str, min_revisit_bytes: int = 0) ->
     return stored(marked.mapInArrow(write, "path string, length long"), "archives")
 
 
-class MemberReader:
-    """Reads gzip members from a file, wherever they begin."""
+def whole_record(content: bytes) -> bool:
+    """Whether decompressed bytes are a record of a known type with all of its content."""
+    head, _, rest = content.partition(b"\r\n\r\n")
+    length = re.search(rb"\r\nContent-Length: (\d+)(?:\r\n|$)", head)
+    return b"\r\nWARC-Type: " in head and length is not None and len(rest) >= int(length[1])
 
-    def __init__(self, source, length: int):
-        self.source, self.length = source, length
 
-    def member(self, start: int, limit: int | None = None) -> tuple[bytes, int] | None:
-        """Content and end of the member at ``start``, or None if there is none. With ``limit``, only so much content."""
-        unpack, parts, size, at = zlib.decompressobj(31), [], 0, start
-        while not unpack.eof:
-            self.source.seek(at)
-            data = self.source.read(CHUNK)
-            if not data:
-                return None
-            at += len(data)
-            try:
-                parts.append(unpack.decompress(data, limit or 0))
-            except zlib.error:
+class RangeReader:
+    """Reads the records that begin in a range of a file, going through its bytes once and forwards."""
+
+    def __init__(self, source, start: int, end: int):
+        self.source, self.at, self.end, self.data = source, start, end, bytearray()
+        source.seek(start)
+
+    def more(self) -> bool:
+        read = self.source.read(CHUNK)
+        self.data += read
+        return bool(read)
+
+    def member(self) -> tuple[bytes, int] | None:
+        """Content and compressed size of the record that the data begins with; None if that is no intact record.
+
+        Its header is looked at first. The gzip member ends with a checksum and a length, which must be right.
+        """
+        while len(self.data) < PROBE and self.more():
+            pass
+        try:
+            if zlib.decompressobj(31).decompress(self.data[:PROBE], 7) != b"WARC/1.":
                 return None
-            size += len(parts[-1])
-            if limit and size >= limit:
+            unpack, parts, used = zlib.decompressobj(31), [], 0
+            while not unpack.eof:
+                if used == len(self.data) and not self.more():
+                    return None
+                part = self.data[used:used + CHUNK]
+                parts.append(unpack.decompress(part))
+                used += len(part)
+        except zlib.error:
+            return None
+        content = b"".join(parts)
+        return (content, used - len(unpack.unused_data)) if whole_record(content) else None
+
+    def records(self) -> Iterator[tuple[bytes | None, int]]:
+        """``(content, compressed size)`` of all intact records, and ``(None, size)`` for bytes between them that hold none.
+
+        The bytes before the first record of a later range are the end of the record before and not reported.
+        """
+        skipped, known = 0, self.at == 0
+        while self.at < self.end:
+            if len(self.data) < len(MAGIC) and not self.more() and not self.data:
                 break
-        return b"".join(parts), at - len(unpack.unused_data)
-
-    def is_record(self, start: int) -> bool:
-        """Whether a WARC record begins there: its first bytes decode to a version line."""
-        found = self.member(start, 10)
-        return found is not None and found[0][:7] == b"WARC/1."
-
-    def first(self, start: int, end: int) -> int | None:
-        """The first record that begins in a range, after which members follow on each other to the range's end."""
-        at = start
-        while at < end:
-            self.source.seek(at)
-            data = self.source.read(min(CHUNK, end - at) + len(MAGIC) - 1)
-            place = data.find(MAGIC)
-            while place >= 0:
-                if self.is_record(at + place) and self.holds(at + place, end):
-                    return at + place
-                place = data.find(MAGIC, place + 1)
-            at += CHUNK
-        return None
-
-    def holds(self, start: int, end: int) -> bool:
-        """Whether records follow on each other from ``start`` to ``end``: compressed bytes may look like a record too."""
-        while start < min(end, self.length):
-            found = self.member(start) if self.is_record(start) else None
-            if found is None:
-                return False
-            start = found[1]
-        return True
-
-    def records(self, start: int, end: int) -> Iterator[bytes]:
-        """Content of all records that begin in a range."""
-        at = self.first(start, end)
-        while at is not None and at < min(end, self.length):
-            content, at = self.member(at)
-            yield content
-
-
-def read_archives(spark: SparkSession, archives: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+            found = self.member() if self.data.startswith(MAGIC) else None
+            if found is None:  # on to the next place where a member may begin
+                place = self.data.find(MAGIC, 1)
+                step = place if place > 0 else max(1, len(self.data) - len(MAGIC) + 1)
+                skipped += step
+            else:
+                if skipped and known:
+                    yield None, skipped
+                yield found
+                step, skipped, known = found[1], 0, True
+            del self.data[:step]
+            self.at += step
+        if skipped and known:
+            yield None, skipped
+
+
+def read_archives(spark: SparkSession, archives: DataFrame, range_bytes: int = RANGE_BYTES, report_damage: bool = False) -> DataFrame:
     """Records of ``archives`` (``path``, ``length``), with the columns of :data:`RECORD`.
 
     Response payloads are hashed anew; revisits have no payload, and the length and digest of the one they refer to.
-    An archive whose records are not compressed one by one is not read. A payload that is itself an archive, stored
-    without compression and longer than a range, can be taken for records of its own.
+    Damaged records are left out; with ``report_damage`` each stretch of bytes without an intact record gives a row of
+    type ``damaged`` with its length as ``payload_bytes``. An archive whose records are not compressed one by one is not
+    read. A payload that is itself a compressed archive can be taken for records of its own where a range begins in it.
     """
     ranges = archives.select("path", "length", F.explode(F.sequence(F.lit(0).cast("long"), F.col("length") - 1, F.lit(range_bytes).cast("long")))
                              .alias("start")).where("length > 0")
@@ -185,9 +196,12 @@ def read_archives(spark: SparkSession, archives: DataFrame, range_bytes: int = R
                 system, place = located(path)
                 rows, size = [], 0
                 with system.open_input_file(place) as source:
-                    for content in MemberReader(source, length).records(start, start + range_bytes):
-                        rows.append(parse_record(content))
-                        size += len(content)
+                    for content, packed in RangeReader(source, start, min(length, start + range_bytes)).records():
+                        if content is not None:
+                            rows.append(parse_record(content))
+                            size += len(content)
+                        elif report_damage:
+                            rows.append(dict.fromkeys(names) | {"record_type": "damaged", "payload_bytes": packed})
                         if size > 4 << 20:
                             yield pack(rows)
                             rows, size = [], 0
