@@ -1,15 +1,16 @@
 """Near-duplicate documents by SimHash fingerprints and a Gray-order hierarchical index.
 
 Each text gets a 64-bit fingerprint of its word shingles; texts whose fingerprints differ in few bits are linked.
-Distinct fingerprints are dealt into buckets in which some blocks of bits agree: with ``max_distance`` differing bits
-and ``max_distance + 2`` blocks, two whole blocks of any linked pair are equal, so no pair is missed and buckets stay
-small. Inside a bucket, :class:`GrayIndex` finds the neighbours.
+Distinct fingerprints are dealt into buckets of about two thousand in which some bits agree: of more blocks of bits than
+may differ, at least one is equal in any linked pair, so no pair is missed. Inside a bucket, :class:`GrayIndex` finds the
+neighbours.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from itertools import accumulate, combinations
+from math import ceil, log2
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,7 @@ from biotally.llm.components import connected_components
 from biotally.llm.storage import stored
 
 SEED = 42
+BUCKET = 2048  # fingerprints in a bucket on average, if they were random
 UNIT = 4096  # fingerprints of one bucket that are compared in one piece
 
 
@@ -143,14 +145,8 @@ def _bucket_links(distance: int):
         nodes = table.column("node").to_numpy()
         starts = np.concatenate([[0], cuts])
         sizes = np.diff(np.concatenate([starts, [len(table)]]))
-        first = np.repeat(starts, sizes)
-        small = np.repeat(sizes <= 8, sizes)
         found = []
-        for lag in range(1, min(8, int(sizes.max()))):
-            a = np.flatnonzero(small[lag:] & (first[lag:] == first[:-lag]))
-            a = a[np.bitwise_count(marks[a] ^ marks[a + lag]) <= distance]
-            found.append(np.stack([nodes[a], nodes[a + lag]], axis=1))
-        for start, size in zip(starts[sizes > 8], sizes[sizes > 8]):
+        for start, size in zip(starts[sizes > 1], sizes[sizes > 1]):
             pairs = _tree_links(marks[start:start + size], nodes[start:start + size], distance)
             found.append(np.array(pairs, dtype=np.int64).reshape(-1, 2))
         pairs = np.concatenate(found) if found else np.empty((0, 2), dtype=np.int64)
@@ -160,6 +156,22 @@ def _bucket_links(distance: int):
     return run
 
 
+def bucket_masks(n: int, distance: int) -> list[int]:
+    """Masks of the bits in which the fingerprints of a bucket agree, a mask for each way of dealing ``n`` of them.
+
+    The 64 bits are cut into ``distance`` blocks and one more, so one block of any two fingerprints within ``distance`` is
+    equal. Only as many of its bits are used as :data:`BUCKET` asks for. If a block has too few, there is another block
+    more and two of them are equal, and so on.
+    """
+    bits = max(0, ceil(log2(max(n, 1) / BUCKET)))
+    for equal in range(1, 4):
+        blocks = np.array_split(np.arange(64), distance + equal)
+        agreeing = [np.concatenate(some) for some in combinations(blocks, equal)]
+        if bits <= min(map(len, agreeing)):
+            break
+    return sorted({sum(1 << int(bit) for bit in some[:bits]) for some in agreeing})
+
+
 def near_links(marks: DataFrame, max_distance: int = 3, unit: int = UNIT) -> DataFrame:
     """Links ``(a, b)`` that connect all nodes whose fingerprints differ in at most ``max_distance`` bits.
 
@@ -167,9 +179,7 @@ def near_links(marks: DataFrame, max_distance: int = 3, unit: int = UNIT) -> Dat
     connected by the links; not every near pair has its own. Buckets of more than ``unit`` fingerprints are split into
     parts, and each pair of parts is compared on its own, so that no bucket meets in one task.
     """
-    blocks = np.array_split(np.arange(64), max_distance + 2)
-    masks = [sum(1 << int(b) for b in np.concatenate(pair)) for pair in combinations(blocks, 2)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
+    signed = [m - (1 << 64) if m >> 63 else m for m in bucket_masks(marks.count(), max_distance)]
     banded = marks.select("node", "mark", F.explode(F.array(*[
         F.struct(F.lit(k).cast("long").alias("band"), F.col("mark").bitwiseAND(F.lit(m)).alias("pattern"))
         for k, m in enumerate(signed)])).alias("bucket")).select("node", "mark", "bucket.*")

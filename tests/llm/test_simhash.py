@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from biotally.llm.simhash import GrayIndex, drop_near_duplicates, fingerprint, near_duplicates, near_links
+from biotally.llm.simhash import BUCKET, GrayIndex, bucket_masks, drop_near_duplicates, fingerprint, near_duplicates, near_links
 from biotally.llm.components import connected_components
 
 
@@ -101,3 +101,16 @@ def test_split_buckets_connect_the_same(spark, unit):
     links = near_links(spark.createDataFrame(rows, "node long, mark long"), unit=unit)
     got = {r["node"]: r["component"] for r in connected_components(links).collect()}
     assert {k: got.get(k, k) for k in marks} == slow_groups(marks)
+
+
+@pytest.mark.parametrize("n", [0, 2000, 10**4, 10**6, 10**9, 10**12])
+def test_near_fingerprints_share_a_bucket(n):
+    rng, masks = random.Random(n), bucket_masks(n, 3)
+    for _ in range(2000):
+        mark = rng.getrandbits(64)
+        other = mark
+        for bit in rng.sample(range(64), 3):
+            other ^= 1 << bit
+        assert any(mark & mask == other & mask for mask in masks)
+    assert all(n / 2 ** mask.bit_count() <= BUCKET for mask in masks)  # and not far fewer: the index has work to do
+    assert n <= BUCKET or all(n / 2 ** mask.bit_count() > BUCKET / 2 for mask in masks)
