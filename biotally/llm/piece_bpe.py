@@ -8,7 +8,8 @@ finds all pieces that end at each place in one pass, the table keeps the fitting
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+import string
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import accumulate
 from pathlib import Path
@@ -21,8 +22,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"  # stands for a space in pieces; in a text it counts as one
-UNITS = re.compile(" +[^ ]*")
-MEMO = 400_000  # units whose ids a task remembers at once
+MEMO = 200_000  # runs of characters whose ids a task remembers at once
 PAIRS = 1_000_000  # pairs of tokens whose check it remembers
 
 
@@ -43,8 +43,9 @@ class Pieces:
                          else t.replace(SPACE, " ").encode() for i, t in enumerate(texts)]
         self.automaton = ahocorasick.Automaton()
         for i in plain:
-            self.automaton.add_word(texts[i], (i, len(texts[i])))
+            self.automaton.add_word(texts[i], i)
         self.automaton.make_automaton()
+        self.lengths = [len(text) for text in texts]
         self.pairs: dict[int, bool] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -73,20 +74,21 @@ class Pieces:
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text with :data:`SPACE` for spaces, found in one pass."""
-        last, lengths, size, known = [-1] * (len(text) + 1), [1] * (len(text) + 1), self.size, self.pairs.get
-        for end, (token, length) in self.automaton.iter(text):
+        last, size, lengths, pairs = [-1] * (len(text) + 1), self.size, self.lengths, self.pairs
+        for end, token in self.automaton.iter(text):
             if last[end + 1] < 0:
-                pair = last[end + 1 - length] * size + token
-                fits = known(pair)
-                if self.fits(pair) if fits is None else fits:
-                    last[end + 1], lengths[end + 1] = token, length
+                pair = last[end + 1 - lengths[token]] * size + token
+                if pairs[pair] if pair in pairs else self.fits(pair):
+                    last[end + 1] = token
         ids, end = [], len(text)
         while end:
-            if last[end] >= 0:
-                ids.append(last[end])
+            token = last[end]
+            if token >= 0:
+                ids.append(token)
+                end -= lengths[token]
             else:  # a character without a piece stands as its bytes
                 ids.extend(self.byte_ids[byte] for byte in reversed(text[end - 1].encode()))
-            end -= lengths[end]
+                end -= 1
         return ids[::-1]
 
     def decode(self, ids: list[int]) -> str:
@@ -96,30 +98,44 @@ class Pieces:
         return text[1:] if self.texts.get(first, "").startswith(SPACE) else text
 
 
-class Encoder(dict):
-    """Encodes texts to 32-bit ids; as a dictionary, remembers the ids of units: words with the spaces before them, but one."""
+class Memo(dict):
+    """Results of a function by text. Of older results only those asked for again stay."""
 
-    def __init__(self, pieces: Pieces):
+    def __init__(self, make: Callable[[str], bytes]):
         super().__init__()
-        self.pieces = pieces
+        self.make, self.older = make, {}
 
-    def __missing__(self, unit: str) -> bytes:
+    def __missing__(self, text: str) -> bytes:
+        found = self.older.get(text)
+        if found is None:
+            found = self.make(text)
         if len(self) >= MEMO:
+            self.older = dict(self)
             self.clear()
-        ids = np.array(self.pieces.encode(SPACE + unit.replace(" ", SPACE)), dtype="<i4").tobytes()
-        if len(unit) <= 64:
-            self[unit] = ids
-        return ids
+        if len(text) <= 64:
+            self[text] = found
+        return found
+
+
+class Encoder:
+    """Encodes texts to 32-bit ids, run by run, where no piece reaches from one run into the next.
+
+    Runs are made of signs or of other characters, each with the spaces before them. Signs are ASCII punctuation and all
+    characters that share a piece with a sign.
+    """
+
+    def __init__(self, pieces: Pieces):
+        self.pieces, signs, more = pieces, set(), set(string.punctuation + "\n")
+        while more - signs:
+            signs |= more
+            more = {c for text in pieces.scores if not signs.isdisjoint(text) for c in text.lstrip(SPACE)}
+        some = re.escape("".join(sorted(signs)))
+        self.runs = re.compile(f"{SPACE}*[^{some}{SPACE}]+|{SPACE}*[{some}]+|{SPACE}+").findall
+        self.ids = Memo(lambda run: np.array(pieces.encode(run), dtype="<i4").tobytes())
 
     def encode(self, text: str) -> bytes:
-        """Ids of a whole text. No piece has a space after another character, so units are encoded each on its own."""
-        if not text:
-            return b""
-        text = text.replace(SPACE, " ")
-        units = text.split(" ")
-        if "" in units:
-            units = [unit[1:] for unit in UNITS.findall(" " + text)]
-        return b"".join(map(self.__getitem__, units))
+        """Ids of a whole text."""
+        return b"".join(map(self.ids.__getitem__, self.runs(SPACE + text.replace(" ", SPACE)))) if text else b""
 
 
 @lru_cache(maxsize=1)
