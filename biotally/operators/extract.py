@@ -47,6 +47,7 @@ def extract_strict(decoded: DataFrame, text_col: str = "json_str", keep: Iterabl
     after a complete object is ignored; anything else gives nulls. Kingdom is
     ``dwc:kingdom`` else ``kingdom``, name ``dwc:scientificName`` else
     ``scientificname``, each lower-cased and stripped of U+0020 spaces only.
+    Numbers are as that reader writes them: ``0.0005`` gives ``5.0e-4``.
     """
     keep = [c for c in decoded.columns if c != text_col] if keep is None else list(keep)
     keys = config.STRICT_KINGDOM_KEYS + config.STRICT_NAME_KEYS

@@ -221,3 +221,13 @@ def test_repeated_keys_count_once_per_message(spark):
         .withColumn("timestamp", F.current_timestamp())
     got = {(r["level"], r["key_name"]): (r["messages"], r["filled"]) for r in msg.payload_key_census(messages).collect()}
     assert got == {("top", "k"): (1, 1), ("top", "n"): (1, 0), ("top", "data"): (1, 1), ("data", "d"): (1, 1)}
+
+
+def test_numbers_strict_and_tolerant(spark):
+    """The strict rule keeps what Spark's reader makes of a number, the tolerant one what the text has."""
+    cases = [(0, b'{"kingdom": 0.0005, "scientificname": 1.50}'), (1, b'{"kingdom": 12, "scientificname": 1E2}'),
+             (2, b'{"king\\u0064om": 2.50, "scientificname": {"a": [1.0, -0]}}')]  # made up for the test
+    decoded = decode_messages(spark.createDataFrame([("gbif", i, None, v) for i, v in cases], "topic string, offset long, timestamp timestamp, value binary"),
+                              keep=["offset"])
+    assert _by_offset(extract_strict(decoded, keep=["offset"]))[0] == ("5.0e-4", "1.5")
+    assert _by_offset(extract_tolerant(decoded, keep=["offset"])) == {0: ("0.0005", "1.50"), 1: ("12", "1e2"), 2: ("2.50", '{"a":[1.0,-0]}')}
