@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from biotally.llm.storage import text_of
+
 SHINGLE_WORDS = 5
 MIN_OVERLAP = 0.8
 GROUP_BYTES = 32_000_000  # of items that are indexed, and sent to the executors, at once
@@ -188,7 +190,7 @@ def find_leaks(docs: DataFrame, items: DataFrame) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 rows = [(doc_id, item, *shares) for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1))
-                        for item, shares in sorted(index.leaks(text.as_py()).items())]
+                        for item, shares in sorted(index.leaks(text_of(text)).items())]
                 columns = list(zip(*rows)) or [(), (), (), ()]
                 kinds = (pa.int64(), pa.int64(), pa.float64(), pa.float64())
                 yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds)],
@@ -209,7 +211,7 @@ def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
     def clean(index: BenchmarkIndex):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                yield batch.filter(pa.array([not index.leaks(text.as_py()) for text in batch.column(place)], pa.bool_()))
+                yield batch.filter(pa.array([not index.leaks(text_of(text)) for text in batch.column(place)], pa.bool_()))
         return run
 
     for index in _indexes(items):

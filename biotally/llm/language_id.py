@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from biotally.llm.storage import stored
+from biotally.llm.storage import stored, text_of
 
 HIDDEN = re.compile(r"(?is)<!--.*?-->|<(script|style|noscript|template|nav|aside|footer)\b.*?</\1\s*>|<[^>]*>")
 WORD = re.compile(r"[^\W\d_]+")
@@ -77,7 +77,7 @@ def fit(docs: DataFrame, max_per_language: int = 2000, max_trigrams: int = 20_00
         for batch in batches:
             counts: Counter = Counter()
             for language, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                counts.update((language, part) for word in WORD.findall(text.as_py().lower()) for part in trigrams(word))
+                counts.update((language, part) for word in WORD.findall(text_of(text).lower()) for part in trigrams(word))
             rows = [(*key, n) for key, n in counts.items()]
             yield pa.record_batch([pa.array(c, k) for c, k in zip(zip(*rows) if rows else ((), (), ()), (pa.string(), pa.string(), pa.int64()))],
                                   ["lang", "trigram", "n"])
@@ -120,7 +120,7 @@ def identify(pages: DataFrame, model: TrigramModel) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = model.scorer()
         for batch in batches:
-            logs = [score(visible_text(html.as_py())).tolist() for html in batch.column(1)]
+            logs = [score(visible_text(text_of(html))).tolist() for html in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(logs, pa.list_(pa.float64())), *batch.columns[2:]],
                                   ["page_id", "logs", "host", "domain", "suffix", "declared"])
 

@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from biotally.llm.storage import text_of
+
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
@@ -101,7 +103,7 @@ def scan(docs: DataFrame, allow: tuple[str, ...] = ALLOWED) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         allowed = [re.compile(pattern) for pattern in allow]
         for batch in batches:
-            spans = [[{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in find_secrets(text.as_py(), allowed)]
+            spans = [[{"kind": KINDS[kind], "start": start, "end": end} for start, kind, end in find_secrets(text_of(text), allowed)]
                      for text in batch.column(1)]
             kind = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
             yield pa.record_batch([batch.column(0), pa.array(spans, kind)], ["doc_id", "spans"])

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from biotally.llm.storage import stored
+from biotally.llm.storage import stored, text_of
 
 # Terms of one line stand for groups of the same kind and replace each other in counterfactual texts.
 IDENTITY_TERMS = (
@@ -77,7 +77,7 @@ def _features(words: set[str]) -> list[int]:
 def _read_training(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for toxic, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            words = set(WORD.findall((text.as_py() or "").lower()))
+            words = set(WORD.findall((text_of(text) or "").lower()))
             other = swapped(words)
             yield pa.record_batch(
                 [pa.array([toxic], pa.int32()), pa.array([_features(words)], pa.list_(pa.int32())),
@@ -177,7 +177,7 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rate = model.scorer()
         for batch in batches:
-            scores = [rate(text.as_py()) for text in batch.column(1)]
+            scores = [rate(text_of(text)) for text in batch.column(1)]
             yield pa.record_batch([batch.column(0), pa.array(scores, pa.float64())], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
@@ -190,6 +190,6 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rate = model.scorer()
         for batch in batches:
-            yield batch.filter(pa.array([rate(text.as_py()) < threshold for text in batch.column(place)], pa.bool_()))
+            yield batch.filter(pa.array([rate(text_of(text)) < threshold for text in batch.column(place)], pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
