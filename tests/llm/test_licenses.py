@@ -3,7 +3,7 @@
 import random
 import re
 
-from biotally.llm.licenses import NOTICES, PHRASES, LicenseIndex, scan
+from biotally.llm.licenses import NOTICES, PHRASES, LicenseIndex, count_words, scan, words_of
 
 
 def slow_phrases(text):
@@ -24,10 +24,10 @@ def test_phrases_match_a_plain_search():
 
 def test_notices_are_found_and_others_are_not():
     index = LicenseIndex()
-    for label, (notice, _) in NOTICES.items():
+    for label, notice, _ in NOTICES:
         text = "# Some words of a file.\n# " + notice.replace(" ", "\n# ").upper() + ". More of it " * 50
         assert label in index.find(text.encode())[2]
-    words = " ".join(notice for notice, _ in NOTICES.values()).split()
+    words = " ".join(notice for _, notice, _ in NOTICES).split()
     random.Random(1).shuffle(words)
     assert index.find(" ".join(words).encode())[2] == {}
     assert index.find(b"Licensed under the Apache Tomcat, Version 2.0")[2] == {}
@@ -35,12 +35,46 @@ def test_notices_are_found_and_others_are_not():
 
 def test_notices_are_found_in_long_prose_and_beside_each_other():
     index, rng = LicenseIndex(), random.Random(5)
-    common = sorted({w for notice, _ in NOTICES.values() for w in re.findall("[a-z]+", notice)} | {"bird", "river", "night"})
-    for label, (notice, _) in NOTICES.items():
+    common = sorted({w for _, notice, _ in NOTICES for w in re.findall("[a-z]+", notice)} | {"bird", "river", "night"})
+    for label, notice, _ in NOTICES:
         before, after = (" ".join(rng.choices(common, k=3000)) for _ in range(2))
         assert index.find(f"{before}. {notice}. {after}".encode())[2].get(label, 0) > 0.999
-    together = "\n\n".join(notice for notice, _ in NOTICES.values())
-    assert index.find(together.encode())[2].keys() == NOTICES.keys()
+    together = "\n\n".join(notice for _, notice, _ in NOTICES)
+    assert index.find(together.encode())[2].keys() == {label for label, _, _ in NOTICES}
+
+
+def test_one_other_word_outside_the_key_phrases_changes_no_label():
+    index = LicenseIndex()
+    for label, notice, keys in NOTICES:
+        words = [w.decode() for w in words_of(notice.encode())]
+        keyed = [w.decode() for key in keys for w in words_of(key.encode())]
+        for at in (i for i, word in enumerate(words) if word not in keyed):
+            changed = " ".join([*words[:at], "heron", *words[at + 1:]])
+            assert label in index.find(changed.encode())[2], changed
+
+
+def test_headers_of_files():
+    index = LicenseIndex()
+    header = """/* frob.c -- makes frobs
+ * This file is part of Frob.
+ *
+ * Frob is free software; you can redistribute it and/or modify it under the terms
+ * of the GNU {} as published by the Free Software
+ * Foundation; either version {} of the License, or (at your option) any later version.
+ */ int main() {{}}"""
+    for name, version, label in (("General Public License", "2", "gpl-2.0"), ("General Public License", "3", "gpl-3.0"),
+                                 ("Lesser General Public License", "2.1", "lgpl-2.1"),
+                                 ("Affero General Public License", "3", "agpl-3.0")):
+        assert index.find(header.format(name, version).encode())[2].keys() == {label}
+    text = "This work is licensed under the Creative Commons Attribution 3.0 Unported License. To view a copy, write to us."
+    assert index.find(text.encode())[2].keys() == {"cc-by-3.0"}
+
+
+def test_rarity_of_words_follows_from_all_texts(spark):
+    docs = spark.createDataFrame([("the license",), ("The licence the",), (None,), ("warranty",)], "text string")
+    counts = count_words(docs.repartition(3))
+    assert (counts.texts, counts.having) == (4, {b"the": 2, b"license": 1, b"warranty": 1})
+    assert counts.idf(b"the") < counts.idf(b"license") < counts.idf(b"mozilla")
 
 
 def test_creative_commons_short_forms():

@@ -2,7 +2,7 @@
 
 import random
 
-from biotally.llm.toxicity import ToxicityModel, drop_toxic, fit, score, swapped, word_features
+from biotally.llm.toxicity import ToxicityModel, drop_toxic, exchanges, fit, score, swapped, word_features
 
 SCHEMA = "doc_id long, text string"
 INSULTS = ["blockhead", "blockheads", "nitwit", "numskull", "dimwit"]
@@ -36,6 +36,31 @@ def test_held_out_accuracy_and_neutral_mentions(spark):
     assert change[0] < 0.05 < change[1] and fair(text.format("muslims")) < 0.5
 
 
+def test_no_labelled_text_names_a_group(spark):
+    """Insults that begin like the name of a group must not make that group toxic."""
+    rng, rows = random.Random(4), []
+    for i in range(600):  # made-up texts
+        words = rng.choices(NEUTRAL, k=20) + (["blackhead"] if i % 4 == 0 else [])
+        rows.append((i, " ".join(words[:10]) + ". " + " ".join(words[10:]), int(i % 4 == 0)))
+    docs = spark.createDataFrame([r[:2] for r in rows], SCHEMA)
+    labels = spark.createDataFrame([(r[0], r[2]) for r in rows], "doc_id long, toxic int")
+    terms = (("black", "white"),)
+    model, blunt = (fit(docs, labels, swap_penalty=p, identity_terms=terms) for p in (1.0, 0.0))
+    assert model.exchanges == 600
+    text = "wordai black wordbj"
+    assert model.scorer()(text) < 0.8 * blunt.scorer()(text) and model.scorer()("a blackhead") > 0.5
+
+
+def test_exchanges_are_made_by_sentence():
+    terms = (("men", "women"),)
+    assert exchanges("the men came. they sat! the men left", terms) == [
+        (sorted(word_features("men")), sorted(word_features("women")))]
+    assert exchanges("men and women", terms) == []
+    lost, gained = exchanges("they sat", terms)[0]
+    assert lost == [] and gained in (sorted(word_features("men")), sorted(word_features("women")))
+    assert exchanges("", terms) == exchanges(" .. ", terms) == exchanges("they sat", ()) == []
+
+
 def test_swapped_terms():
     assert swapped({"the", "men", "jewish"}) == {"the", "women", "hindu"}
     assert swapped({"the"}) is None
