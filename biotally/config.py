@@ -39,11 +39,17 @@ TOLERANT_FIELDS: dict[str, tuple[str, ...]] = {"kingdom": KINGDOM_ALIASES, "scie
 # Where providers give the place of a record.
 LATITUDE_ALIASES: tuple[str, ...] = ("dwc:decimallatitude", "decimallatitude")
 LONGITUDE_ALIASES: tuple[str, ...] = ("dwc:decimallongitude", "decimallongitude")
+# What the analysis table holds besides, by Darwin Core name.
+DARWIN_CORE_FIELDS: dict[str, tuple[str, ...]] = TOLERANT_FIELDS | {"latitude": LATITUDE_ALIASES, "longitude": LONGITUDE_ALIASES} | {
+    name: (f"dwc:{key}", key) for name, key in (("phylum", "phylum"), ("genus", "genus"), ("event_date", "eventdate"), ("depth", "depth"))}
 # The member that holds a record's own id, by provider (exact, top level only).
 RECORD_ID_KEYS: dict[str, str] = {"gbif": "key", "idigbio": "dwc:occurrenceID", "obis": "id"}
 # The one wrapper object searched after the top level (exact, case-sensitive).
 WRAPPER_KEY = "data"
 
+# Records published before this instant were landed by the first-generation extraction.
+FIRST_GENERATION_END = "2026-03-15T00:00:00Z"
+
 # Strict (first-generation) extraction: four exact keys, first non-null wins.
 STRICT_KINGDOM_KEYS: tuple[str, ...] = ("dwc:kingdom", "kingdom")
 STRICT_NAME_KEYS: tuple[str, ...] = ("dwc:scientificName", "scientificname")

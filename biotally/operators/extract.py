@@ -65,6 +65,7 @@ def extract_fields(
     keep: Iterable[str] | None = None,
     wrapper: str = config.WRAPPER_KEY,
     id_keys: Mapping[str, str] | None = None,
+    objects_only: bool = False,
 ) -> DataFrame:
     """Current extraction of any fields, each a column name with its aliases:
     any key case, null sentinels, and one level of fallback into the object
@@ -78,6 +79,7 @@ def extract_fields(
 
     ``id_keys`` maps each ``source`` to the exact top-level key of its record
     ids and adds ``record_id``: a non-empty string or a number as written.
+    ``objects_only`` leaves out rows whose text is not one JSON object.
     """
     keep = [c for c in decoded.columns if c != text_col] if keep is None else list(keep)
     # One pass over each object's keys keeps the few members any alias names.
@@ -85,6 +87,8 @@ def extract_fields(
     keys = tuple((id_keys or {}).values())
     parsed = with_single_object(decoded.select(*keep, text_col), text_col, "_p", wrapper, aliases + keys)
     found = {"_top": alias_entries(F.col("_p.top"), aliases), "_wrapped": alias_entries(F.col("_p.wrapped"), aliases)}
+    if objects_only:
+        found["_object"] = F.col("_p.top").isNotNull()
     record_id = []
     if id_keys:
         key = F.coalesce(*[F.when(F.col("source") == source, F.lit(k)) for source, k in id_keys.items()])
@@ -93,7 +97,9 @@ def extract_fields(
     staged = parsed.select(*keep, *[c.alias(name) for name, c in found.items()])
     values = [F.coalesce(pick_alias(F.col("_top"), names), pick_alias(F.col("_wrapped"), names)).alias(field)
               for field, names in fields.items()]
-    return _fields_barrier(staged, keep, *record_id, *values)
+    if not objects_only:
+        return _fields_barrier(staged, keep, *record_id, *values)
+    return _fields_barrier(staged, keep, *record_id, *values, F.col("_object")).where("_object").drop("_object")
 
 
 def extract_tolerant(decoded: DataFrame, text_col: str = "json_str", keep: Iterable[str] | None = None) -> DataFrame:

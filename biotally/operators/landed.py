@@ -6,11 +6,14 @@ none collects rows to the driver.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from biotally import config
 from biotally.functions.text import clean_value
+from biotally.operators.extract import ingest_frame
 from biotally.operators.windows import tumbling_window, window_bounds, window_id, window_start_of
 
 
@@ -126,3 +129,21 @@ def first_seen_species(occ: DataFrame, duration: str = config.WINDOW) -> DataFra
     firsts = tumbling_window(first.withColumnRenamed("first_seen", "timestamp"), duration)
     return (firsts.groupBy("window").agg(F.count(F.lit(1)).alias("new_species"))
             .select(*window_bounds(), "new_species"))
+
+
+def extracted_anew(occ: DataFrame, messages: DataFrame, before: str = config.FIRST_GENERATION_END,
+                   topics: Iterable[str] = config.PROVIDERS) -> DataFrame:
+    """The landed rows, where those published before ``before`` come from the current extraction.
+
+    Only windows of a provider for which its topic still holds messages are
+    replaced, each as a whole; all other rows stay. Doing it again changes
+    nothing.
+    """
+    topics = list(topics)
+    early = F.col("timestamp") < F.lit(before).cast("timestamp")
+    held = messages.where(early & F.col("topic").isin(topics))
+    windows = held.select(F.col("topic").alias("source"), window_id("timestamp").alias("_window")).distinct()
+    columns = ["source", "timestamp", "kingdom", "scientific_name"]
+    replaceable = F.coalesce(early & F.col("source").isin(topics), F.lit(False))
+    kept = occ.where(replaceable).withColumn("_window", window_id("timestamp")).join(windows, ["source", "_window"], "left_anti")
+    return occ.where(~replaceable).select(*columns).union(kept.select(*columns)).union(ingest_frame(held, topics=topics))

@@ -127,6 +127,11 @@ def registry_coverage(spark: SparkSession, root: str) -> DataFrame:
                                                for c in ("messages", "records", "fetches")])
 
 
+def darwin_core_table(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
+    """All delivered records as a stored table with typed columns."""
+    return stored(msg.darwin_core_table(_messages(spark, root, partitions)), "darwin-core")
+
+
 def occurrence_map(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
     """Plants, animals, fungi and species per 5-degree cell of the map."""
     return msg.occurrence_map(_messages(spark, root, partitions))

@@ -228,6 +228,26 @@ def complete_kingdoms(spark: SparkSession, root: str) -> DataFrame:
     return taxa.complete_kingdoms(occurrences(spark, root))
 
 
+def species_richness(spark: SparkSession, root: str) -> DataFrame:
+    """Diversity of each provider's records and of all, with an estimate of the species still missing."""
+    return taxa.species_richness(occurrences(spark, root))
+
+
+def misspelled_species(spark: SparkSession, root: str) -> DataFrame:
+    """Species names that are probably misspellings of a more frequent one."""
+    return taxa.misspelled_species(occurrences(spark, root))
+
+
+def restore_lost_names(spark: SparkSession, root: str) -> DataFrame:
+    """Repair a copy of the landed table from the messages that the topics still hold, in one commit, and return what its
+    readers see afterwards: names that the first-generation extraction lost are back. The given table stays as it is."""
+    copy = work_dir(spark, "restore_lost_names") + "/occurrences"
+    occurrences(spark, root).withColumn(LANDED, landing_time()).write.partitionBy(LANDED).parquet(copy)
+    messages = read_table(spark, root, "messages")
+    backfill(spark, copy, lambda rows: landed.extracted_anew(rows, messages))
+    return read_landed(spark, copy)
+
+
 def species_register(spark: SparkSession, root: str) -> DataFrame:
     """All species landed so far, with names merged across authors, spellings
     and Unicode forms."""
