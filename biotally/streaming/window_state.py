@@ -19,6 +19,7 @@ any point loses nothing and repeats nothing.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,14 @@ from biotally.operators.windows import window_bounds, window_id, window_start_of
 from biotally.session import matching_paths, path_exists, read_small_text, write_small_text
 from biotally.sinks.versions import Version, newest_version, publish_version
 
+ROWS_PER_TASK = 500_000  # rows that one task groups by name
+
+
+def tasks_for(rows: DataFrame) -> int:
+    """Among how many tasks to deal ``rows``. Spark's own choice goes by compressed
+    bytes, of which short rows take few, and so a task could have to hold many millions."""
+    return max(1, math.ceil(rows.count() / ROWS_PER_TASK))
+
 
 class KeyedResult:
     """A stored result table whose rows are replaced by key: each batch's
@@ -117,7 +126,7 @@ class SummaryStore:
     def _per_name(self, rows: DataFrame) -> DataFrame:
         """Counts by window, source and name; a repeated batch counts once."""
         name = ["wid", "source", "scientific_name"]
-        once = rows.groupBy(*name, "batch").agg(*[F.max(m).alias(m) for m in self.MEASURES])
+        once = rows.repartition(tasks_for(rows), *name).groupBy(*name, "batch").agg(*[F.max(m).alias(m) for m in self.MEASURES])
         return once.groupBy(*name).agg(*[F.sum(m).alias(m) for m in self.MEASURES])
 
     def merge_files(self) -> None:
@@ -135,12 +144,13 @@ class SummaryStore:
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         self._fix("_layout", f"seconds={self.seconds}")
-        wid = window_id("timestamp", self.seconds)
-        names = (batch.where(F.col("source").isNotNull() & F.col("timestamp").isNotNull())
-                 .groupBy(wid.alias("wid"), "source", "scientific_name")
-                 .agg(*kingdom_measures(), F.count(F.lit(1)).alias("total_records")))
-        # Sorted by time, with a crowded window spread by name: few files per day, and none too large.
-        (names.repartitionByRange("wid", F.xxhash64("scientific_name"))
+        # Dealt by time, with a crowded window spread by name: few files per day, and none too large. Equal
+        # names meet in one task this way, which counts them without another exchange.
+        (batch.where(F.col("source").isNotNull() & F.col("timestamp").isNotNull())
+         .select(window_id("timestamp", self.seconds).alias("wid"), "source", "scientific_name", "kingdom")
+         .repartitionByRange(tasks_for(batch), "wid", "scientific_name")
+         .groupBy("wid", "source", "scientific_name")
+         .agg(*kingdom_measures(), F.count(F.lit(1)).alias("total_records"))
          .withColumn("day", self._day())
          .withColumn("batch", F.lit(batch_id).cast("bigint"))
          .write.mode("append").partitionBy("day", "batch").parquet(self.names_root))
@@ -150,7 +160,7 @@ class SummaryStore:
         touched = self._names(self.names_root, written).select("wid").distinct()
         days = {path.rsplit("/", 2)[1] for path in written}
         seen = (self._stored_names(newest_version(self.spark, self.names_root), days).where(F.col("batch") <= batch_id)
-                .join(touched, "wid", "left_semi").repartition("wid", "source", "scientific_name"))
+                .join(F.broadcast(touched), "wid", "left_semi"))
         self.summary.upsert(self._per_name(seen).groupBy("wid", "source").agg(
             *[F.sum(m).alias(m) for m in self.MEASURES], F.count("scientific_name").alias("unique_species")), batch_id)
 
